@@ -10,7 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from questlake.operators import cleaning, reports, versions
+from questlake.operators import (
+    business,
+    cleaning,
+    concurrency,
+    distributions,
+    engagement,
+    graph,
+    history,
+    models,
+    quality,
+    rankings,
+    reports,
+    sampling,
+    sequences,
+    versions,
+)
 from questlake.session import use_utc
 from questlake.sources.parquet import read_table
 
@@ -109,3 +124,222 @@ def order_by_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def genre_level_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.genre_level_metrics(silver_sessions(spark, tables_dir),
                                        silver_games(spark, tables_dir))
+
+
+# --- reports over one row per SessionID ---------------------------------------
+
+def sessions_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest row per SessionID with parsed ``start``/``end`` and ``minutes``."""
+    return cleaning.parsed_sessions(latest_sessions(spark, tables_dir))
+
+
+def sessions_with_game(spark: SparkSession, tables_dir: str, how: str = "left") -> DataFrame:
+    """Parsed latest sessions with their game's latest record attached."""
+    return versions.attach_latest_game(sessions_parsed(spark, tables_dir),
+                                       _games(spark, tables_dir), how=how)
+
+
+def player_game_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.player_game_summary(sessions_parsed(spark, tables_dir))
+
+
+def daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.daily_active_players(sessions_parsed(spark, tables_dir))
+
+
+def approx_daily_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.approx_daily_active_players(sessions_parsed(spark, tables_dir))
+
+
+def rolling_7day_active_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.rolling_7day_active_players(sessions_parsed(spark, tables_dir))
+
+
+def game_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.game_daily_metrics(sessions_parsed(spark, tables_dir))
+
+
+def player_lifetime_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.player_lifetime_stats(sessions_parsed(spark, tables_dir))
+
+
+def retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.retention_cohorts(sessions_parsed(spark, tables_dir))
+
+
+def play_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.play_streaks(sessions_parsed(spark, tables_dir))
+
+
+def weekday_hour_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return engagement.weekday_hour_heatmap(sessions_parsed(spark, tables_dir))
+
+
+def session_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.session_gaps(sessions_parsed(spark, tables_dir))
+
+
+def level_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.level_transitions(sessions_parsed(spark, tables_dir))
+
+
+def level_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.level_regressions(sessions_parsed(spark, tables_dir))
+
+
+def concurrent_sessions_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concurrency.concurrent_sessions_peak(sessions_parsed(spark, tables_dir))
+
+
+def hourly_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concurrency.hourly_concurrency(sessions_parsed(spark, tables_dir))
+
+
+def overlapping_player_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concurrency.overlapping_player_sessions(sessions_parsed(spark, tables_dir))
+
+
+def duration_percentiles_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.duration_percentiles_by_genre(
+        sessions_with_game(spark, tables_dir, how="inner"))
+
+
+def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.approx_duration_quantiles(sessions_parsed(spark, tables_dir))
+
+
+def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.duration_histogram(sessions_with_game(spark, tables_dir))
+
+
+def landing_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.landing_delay_profile(cleaning.parsed_sessions(_sessions(spark, tables_dir)))
+
+
+def session_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distributions.session_outliers(sessions_parsed(spark, tables_dir))
+
+
+def top_players_by_xp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_players_by_xp(latest_sessions(spark, tables_dir))
+
+
+def top_games_by_playtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.top_games_by_playtime(sessions_parsed(spark, tables_dir))
+
+
+def achievement_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.achievement_leaderboard(latest_sessions(spark, tables_dir))
+
+
+def publisher_weekly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.publisher_weekly_rank(sessions_with_game(spark, tables_dir, how="inner"))
+
+
+def whale_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.whale_players(latest_sessions(spark, tables_dir))
+
+
+def approx_top_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rankings.approx_top_games(_sessions(spark, tables_dir))
+
+
+def publisher_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business.publisher_metrics(sessions_with_game(spark, tables_dir, how="inner"))
+
+
+def genre_playmode_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business.genre_playmode_cube(sessions_with_game(spark, tables_dir))
+
+
+def level_band_rating_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business.level_band_rating_pivot(sessions_with_game(spark, tables_dir, how="inner"))
+
+
+def economy_balance_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business.economy_balance_daily(sessions_with_game(spark, tables_dir))
+
+
+def afk_share_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business.afk_share_by_game(latest_sessions(spark, tables_dir))
+
+
+def playmode_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business.playmode_metrics(sessions_parsed(spark, tables_dir))
+
+
+def release_age_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business.release_age_engagement(sessions_with_game(spark, tables_dir, how="inner"))
+
+
+# --- data quality ---------------------------------------------------------------
+
+def drop_volume_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.drop_volume_audit(_sessions(spark, tables_dir))
+
+
+def validate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, quarantined = quality.split_valid(_sessions(spark, tables_dir), _games(spark, tables_dir))
+    return quarantined
+
+
+def orphan_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_sessions(latest_sessions(spark, tables_dir), _games(spark, tables_dir))
+
+
+def games_never_played(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.games_never_played(_games(spark, tables_dir), _sessions(spark, tables_dir))
+
+
+def duplicate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_sessions(_sessions(spark, tables_dir))
+
+
+def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.column_profile(_sessions(spark, tables_dir))
+
+
+def late_arriving_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arriving_games(latest_sessions(spark, tables_dir), _games(spark, tables_dir))
+
+
+# --- history, graph, models, sampling --------------------------------------------
+
+def games_history_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.games_history_scd2(_games(spark, tables_dir))
+
+
+def asof_session_game_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.asof_session_game_join(_sessions(spark, tables_dir), _games(spark, tables_dir))
+
+
+def game_coplay_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.game_coplay_pairs(latest_sessions(spark, tables_dir))
+
+
+def game_coplay_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.game_coplay_components(latest_sessions(spark, tables_dir))
+
+
+def player_similarity_minhash(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.player_similarity_minhash(latest_sessions(spark, tables_dir))
+
+
+def xp_rate_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.xp_rate_regression(sessions_parsed(spark, tables_dir))
+
+
+def player_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.player_segments(sessions_parsed(spark, tables_dir))
+
+
+def churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.churn_model(sessions_parsed(spark, tables_dir))
+
+
+def stratified_session_sample(spark: SparkSession, tables_dir: str, seed: int = 42,
+                              fractions: dict | None = None) -> DataFrame:
+    s = versions.attach_latest_game(latest_sessions(spark, tables_dir), _games(spark, tables_dir),
+                                    columns=["Genre"])
+    cols = _sessions(spark, tables_dir).columns
+    return sampling.stratified_sample(s.select(*cols, "Genre"), "Genre", "SessionID", seed, fractions)
