@@ -26,8 +26,11 @@ from questlake.operators import (
     sequences,
     versions,
 )
-from questlake.session import use_utc
+from questlake.plans import layers
+from questlake.session import run_folder, use_utc
+from questlake.sources import landing
 from questlake.sources.parquet import read_table
+from questlake.sources.tables import TableStore
 
 
 def _sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,3 +346,76 @@ def stratified_session_sample(spark: SparkSession, tables_dir: str, seed: int =
                                     columns=["Genre"])
     cols = _sessions(spark, tables_dir).columns
     return sampling.stratified_sample(s.select(*cols, "Genre"), "Genre", "SessionID", seed, fractions)
+
+
+# --- landed files, layer tables and refreshes -------------------------------------
+
+def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(use_utc(spark), tables_dir, "landing_json")
+
+
+def new_store(spark: SparkSession, purpose: str) -> TableStore:
+    """A lakehouse in a fresh run folder under the shared folder, with its own databases."""
+    folder = run_folder(spark, purpose)
+    namespace = "ql_" + folder.rsplit("-", 1)[-1] + "_"
+    return TableStore(spark, folder, namespace=namespace)
+
+
+def scan_json_array(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.scan_json_array(_landing(spark, tables_dir))
+
+
+def quarantine_corrupt_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, bad = landing.quarantine_corrupt_files(_landing(spark, tables_dir))
+    return bad
+
+
+def landing_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.landing_schema_drift(_landing(spark, tables_dir))
+
+
+def bronze_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.refresh_bronze(new_store(spark, "bronze"), _landing(spark, tables_dir))
+
+
+def _silver_store(spark: SparkSession, tables_dir: str) -> TableStore:
+    store = new_store(spark, "silver")
+    layers.load_bronze_tables(store, _games(spark, tables_dir), _sessions(spark, tables_dir))
+    return store
+
+
+def silver_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.refresh_silver(_silver_store(spark, tables_dir))
+
+
+def gold_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _silver_store(spark, tables_dir)
+    layers.refresh_silver(store)
+    return layers.refresh_gold(store)
+
+
+def lakehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.refresh_lakehouse(new_store(spark, "lakehouse"), _landing(spark, tables_dir))
+
+
+def sql_over_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = _silver_store(spark, tables_dir)
+    layers.refresh_silver(store)
+    layers.refresh_gold(store)
+    return store.table_counts()
+
+
+def overwrite_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return new_store(spark, "tables").overwrite("bronze", "players_activity",
+                                                _sessions(spark, tables_dir))
+
+
+def write_landing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = run_folder(spark, "landing")
+    landing.write_landing_json(current_sessions(spark, tables_dir), root)
+    files = landing.read_landing_files(spark, root, "*/*/*.json")
+    return landing.parse_records(files, landing.SESSION_FIELDS, keep=("path",)).drop("_corrupt_record")
+
+
+def scan_landing_glob(spark: SparkSession, tables_dir: str, pattern: str = "Players/*/*.json") -> DataFrame:
+    return landing.scan_landing_glob(current_sessions(spark, tables_dir), pattern)
