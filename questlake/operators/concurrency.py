@@ -13,8 +13,12 @@ from questlake.functions import minutes_between
 from questlake.operators.segmented import running_total
 from questlake.operators.versions import latest_by_key
 
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
-ONE_MICRO = F.expr("INTERVAL 0.000001 SECOND")
+def _hour():
+    return F.expr("INTERVAL 1 HOUR")
+
+
+def _micro():
+    return F.expr("INTERVAL 0.000001 SECOND")
 
 
 def valid_intervals(sessions: DataFrame) -> DataFrame:
@@ -53,19 +57,19 @@ def hourly_concurrency(sessions: DataFrame) -> DataFrame:
     """
     s = valid_intervals(sessions).select("start", "end").withColumns({
         "h0": F.date_trunc("hour", "start"),
-        "h1": F.date_trunc("hour", F.col("end") - ONE_MICRO),
+        "h1": F.date_trunc("hour", F.col("end") - _micro()),
     })
     single = F.col("h0") == F.col("h1")
     first_part = F.when(single, minutes_between("start", "end")).otherwise(
-        minutes_between(F.col("start"), F.col("h0") + ONE_HOUR))
+        minutes_between(F.col("start"), F.col("h0") + _hour()))
     last_part = minutes_between(F.col("h1"), F.col("end"))
     zero = F.lit(0).cast("long")
     parts = [
         s.select(F.col("h0").alias("h"), F.lit(1).cast("long").alias("d_open"), zero.alias("d_full"),
                  first_part.alias("part")),
-        s.select((F.col("h1") + ONE_HOUR).alias("h"), F.lit(-1).cast("long").alias("d_open"),
+        s.select((F.col("h1") + _hour()).alias("h"), F.lit(-1).cast("long").alias("d_open"),
                  zero.alias("d_full"), F.lit(0.0).alias("part")),
-        s.filter(~single).select((F.col("h0") + ONE_HOUR).alias("h"), zero.alias("d_open"),
+        s.filter(~single).select((F.col("h0") + _hour()).alias("h"), zero.alias("d_open"),
                                  F.lit(1).cast("long").alias("d_full"), F.lit(0.0).alias("part")),
         s.filter(~single).select(F.col("h1").alias("h"), zero.alias("d_open"),
                                  F.lit(-1).cast("long").alias("d_full"), last_part.alias("part")),
@@ -83,7 +87,7 @@ def hourly_concurrency(sessions: DataFrame) -> DataFrame:
                            F.lead("h").over(Window.orderBy("h")).alias("next_h"))
     spans = levels.filter(F.col("open") > 0).select(
         "part", "open", "full", "h",
-        F.explode(F.sequence(F.col("h"), F.col("next_h") - ONE_HOUR, ONE_HOUR)).alias("hour_start"))
+        F.explode(F.sequence(F.col("h"), F.col("next_h") - _hour(), _hour())).alias("hour_start"))
     return spans.select(
         "hour_start", F.col("open").cast("bigint").alias("open_sessions"),
         (F.col("full") * 60.0 + F.when(F.col("hour_start") == F.col("h"), F.col("part"))
@@ -102,7 +106,7 @@ def overlapping_player_sessions(sessions: DataFrame, bucket: str = "1 day") -> D
     a = s.select("PlayerID", F.col("SessionID").alias("a_id"), F.col("start").alias("a_start"),
                  F.col("end").alias("a_end"),
                  F.explode(F.sequence(F.window("start", bucket).start,
-                                      F.window(F.col("end") - ONE_MICRO, bucket).start,
+                                      F.window(F.col("end") - _micro(), bucket).start,
                                       F.expr(f"INTERVAL {bucket}"))).alias("_b"))
     b = s.select("PlayerID", F.col("SessionID").alias("b_id"), F.col("start").alias("b_start"),
                  F.col("end").alias("b_end"), F.window("start", bucket).start.alias("_b"))

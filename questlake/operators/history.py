@@ -86,6 +86,12 @@ def upsert_latest(target: DataFrame, batch: DataFrame, key: str, order: list) ->
     return latest_by_key(target.unionByName(batch), key, order)
 
 
-SESSION_ORDER = [F.col("_landed_at").desc(), F.col("_file").desc()]
-GAME_ORDER = ([F.col("_landed_at").desc(), F.col("_file").desc()]
-              + [F.col(a).desc_nulls_last() for a in GAME_ATTRIBUTES])
+def session_order() -> list:
+    """Latest landed first, ties to the greater ``_file``."""
+    return [F.col("_landed_at").desc(), F.col("_file").desc()]
+
+
+def game_order() -> list:
+    """Latest landed first, ties to the greater ``_file``, then the greatest values."""
+    return ([F.col("_landed_at").desc(), F.col("_file").desc()]
+            + [F.col(a).desc_nulls_last() for a in GAME_ATTRIBUTES])

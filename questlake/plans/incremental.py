@@ -87,14 +87,14 @@ def upsert_table(store: TableStore, layer: str, name: str, batch: DataFrame, key
 def merge_sessions(store: TableStore, batch: DataFrame) -> DataFrame:
     """Merge session records by SessionID, the latest landed (then greater ``_file``) winning."""
     return upsert_table(store, "silver", "players_activity_latest", batch, "SessionID",
-                        history.SESSION_ORDER)
+                        history.session_order())
 
 
 def merge_games(store: TableStore, batch: DataFrame) -> DataFrame:
     """Merge game records (non-NULL GameID) by GameID, raw attributes, latest landed winning."""
     cols = ["GameID", "Publisher", "Rating", "Genre", "Game_Length", "ReleaseDate", "_landed_at", "_file"]
     b = batch.filter(F.col("GameID").isNotNull()).select(*cols)
-    return upsert_table(store, "silver", "games_latest", b, "GameID", history.GAME_ORDER)
+    return upsert_table(store, "silver", "games_latest", b, "GameID", history.game_order())
 
 
 def merge_game_history(store: TableStore, batch: DataFrame) -> DataFrame:
