@@ -29,27 +29,21 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A time given as hh:mm (no seconds) gets ":00" so the cast accepts a following offset.
+_ADD_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=Z|[+-]|$)"
+
+
 def parse_time(text: Column | str) -> Column:
     """Parse session time text into a UTC timestamp; bad text gives NULL.
 
-    The text is validated against the strict form above and rewritten to a
-    canonical ``yyyy-MM-ddTHH:mm:ss[.f][+hh:mm]`` string before ``try_cast``,
-    which rejects days and times that do not exist (2024-04-31, 25:61).
-    Text without an offset is read in the session zone, which jobs pin to UTC.
+    The trimmed text must match the strict form above (one regex test);
+    ``try_cast`` then rejects days and times that do not exist (2024-04-31,
+    25:61).  Text without an offset is read in the session zone, which jobs
+    pin to UTC.
     """
     t = F.trim(_as_col(text))
-    ok = t.rlike(TIME_PATTERN)
-    date = F.regexp_extract(t, TIME_PATTERN, 1)
-    hm = F.regexp_extract(t, TIME_PATTERN, 2)
-    sec = F.regexp_extract(t, TIME_PATTERN, 3)
-    off = F.regexp_extract(t, TIME_PATTERN, 4)
-    canonical = F.concat(
-        date, F.lit("T"),
-        F.when(hm == "", F.lit("00:00")).otherwise(hm),
-        F.when(sec == "", F.lit(":00")).otherwise(sec),
-        F.when(off == "Z", F.lit("+00:00")).otherwise(off),
-    )
-    return F.when(ok, canonical.try_cast("timestamp"))
+    return F.when(t.rlike(TIME_PATTERN),
+                  F.regexp_replace(t, _ADD_SECONDS, "$1:00").try_cast("timestamp"))
 
 
 def epoch_seconds_floor(ts: Column | str) -> Column:
