@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that restate the library's rules for result checks.
 
-The reference SQL constants beside each operator are built from these, so a
+The check SQL constants beside each operator are built from these, so a
 rule (time parsing, level bands, current versions) is written once for SQL.
 They run over views named like the landed tables.
 """

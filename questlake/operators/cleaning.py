@@ -83,7 +83,7 @@ def parsed_sessions(sessions: DataFrame) -> DataFrame:
             .withColumn("minutes", duration_minutes("start", "end")))
 
 
-# Reference SQL (DuckDB) for the cleaning transforms, used by the tests.
+# Check SQL (DuckDB) for the cleaning transforms, used by the tests.
 
 NORMALIZE_RATING_SQL = f"SELECT * REPLACE ({_q.rating('Rating')} AS Rating) FROM games_info"
 

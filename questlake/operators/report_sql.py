@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the session reports, used to check the Spark jobs.
+"""Check SQL (DuckDB) for the session reports, used to check the Spark jobs.
 
 Each constant states what one report returns, over views named like the
 landed tables; the tests run it and compare with the Spark job.

@@ -88,7 +88,7 @@ def genre_level_metrics(silver_sessions: DataFrame, silver_games: DataFrame) ->
     )
 
 
-# Reference SQL (DuckDB, over views named like the landed tables) stating
+# Check SQL (DuckDB, over views named like the landed tables) stating
 # what each report returns; the tests compare the Spark jobs with it.
 
 _SILVER = _q.silver_sessions(_q.current("players_activity"))

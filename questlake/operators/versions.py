@@ -76,7 +76,7 @@ def attach_latest_game(sessions: DataFrame, games: DataFrame,
     return sessions.join(g, "GameID", how)
 
 
-#: Reference SQL (DuckDB): rows of the latest version of each session file.
+#: Check SQL (DuckDB): rows of the latest version of each session file.
 LATEST_FILE_VERSIONS_SQL = ("SELECT p.* FROM players_activity p JOIN (SELECT _file, "
                             "max(_landed_at) AS m FROM players_activity GROUP BY _file) v "
                             "ON p._file = v._file AND p._landed_at = v.m")

@@ -111,7 +111,7 @@ def split_late_sessions(stream: DataFrame, main_path: str, late_path: str, check
     """Route rows landing more than ``late_hours`` after the session to the late table.
 
     Two file-sink queries with their own checkpoints read the same source;
-    the predicates are complementary (rows without a reference time go to
+    the predicates are complementary (rows without an end or start time go to
     the main table), so each row lands in exactly one table.
     """
     x = with_lateness(stream)

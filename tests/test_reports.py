@@ -1,9 +1,9 @@
-"""Silver cleaning and gold reports against their reference SQL."""
+"""Silver cleaning and gold reports against their check SQL."""
 
 import pytest
 
 from questlake import jobs
-from questlake.operators import cleaning, reference_sql, reports, versions
+from questlake.operators import cleaning, report_sql, reports, versions
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -23,48 +23,48 @@ CASES = [
 ]
 
 REPORTS = [
-    ("player_game_summary", reference_sql.PLAYER_GAME_SUMMARY_SQL),
-    ("daily_active_players", reference_sql.DAILY_ACTIVE_PLAYERS_SQL),
-    ("rolling_7day_active_players", reference_sql.ROLLING_7DAY_ACTIVE_PLAYERS_SQL),
-    ("game_daily_metrics", reference_sql.GAME_DAILY_METRICS_SQL),
-    ("player_lifetime_stats", reference_sql.PLAYER_LIFETIME_STATS_SQL),
-    ("retention_cohorts", reference_sql.RETENTION_COHORTS_SQL),
-    ("play_streaks", reference_sql.PLAY_STREAKS_SQL),
-    ("weekday_hour_heatmap", reference_sql.WEEKDAY_HOUR_HEATMAP_SQL),
-    ("session_gaps", reference_sql.SESSION_GAPS_SQL),
-    ("level_transitions", reference_sql.LEVEL_TRANSITIONS_SQL),
-    ("level_regressions", reference_sql.LEVEL_REGRESSIONS_SQL),
-    ("concurrent_sessions_peak", reference_sql.CONCURRENT_SESSIONS_PEAK_SQL),
-    ("overlapping_player_sessions", reference_sql.OVERLAPPING_PLAYER_SESSIONS_SQL),
-    ("duration_percentiles_by_genre", reference_sql.DURATION_PERCENTILES_BY_GENRE_SQL),
-    ("duration_histogram", reference_sql.DURATION_HISTOGRAM_SQL),
-    ("landing_delay_profile", reference_sql.LANDING_DELAY_PROFILE_SQL),
-    ("session_outliers", reference_sql.SESSION_OUTLIERS_SQL),
-    ("top_players_by_xp", reference_sql.TOP_PLAYERS_BY_XP_SQL),
-    ("top_games_by_playtime", reference_sql.TOP_GAMES_BY_PLAYTIME_SQL),
-    ("achievement_leaderboard", reference_sql.ACHIEVEMENT_LEADERBOARD_SQL),
-    ("publisher_weekly_rank", reference_sql.PUBLISHER_WEEKLY_RANK_SQL),
-    ("whale_players", reference_sql.WHALE_PLAYERS_SQL),
-    ("publisher_metrics", reference_sql.PUBLISHER_METRICS_SQL),
-    ("genre_playmode_cube", reference_sql.GENRE_PLAYMODE_CUBE_SQL),
-    ("level_band_rating_pivot", reference_sql.LEVEL_BAND_RATING_PIVOT_SQL),
-    ("economy_balance_daily", reference_sql.ECONOMY_BALANCE_DAILY_SQL),
-    ("afk_share_by_game", reference_sql.AFK_SHARE_BY_GAME_SQL),
-    ("playmode_metrics", reference_sql.PLAYMODE_METRICS_SQL),
-    ("release_age_engagement", reference_sql.RELEASE_AGE_ENGAGEMENT_SQL),
-    ("drop_volume_audit", reference_sql.DROP_VOLUME_AUDIT_SQL),
-    ("orphan_sessions", reference_sql.ORPHAN_SESSIONS_SQL),
-    ("games_never_played", reference_sql.GAMES_NEVER_PLAYED_SQL),
-    ("late_arriving_games", reference_sql.LATE_ARRIVING_GAMES_SQL),
-    ("game_coplay_pairs", reference_sql.GAME_COPLAY_PAIRS_SQL),
-    ("approx_top_games", reference_sql.APPROX_TOP_GAMES_SQL),
-    ("games_history_scd2", reference_sql.GAMES_HISTORY_SCD2_SQL),
+    ("player_game_summary", report_sql.PLAYER_GAME_SUMMARY_SQL),
+    ("daily_active_players", report_sql.DAILY_ACTIVE_PLAYERS_SQL),
+    ("rolling_7day_active_players", report_sql.ROLLING_7DAY_ACTIVE_PLAYERS_SQL),
+    ("game_daily_metrics", report_sql.GAME_DAILY_METRICS_SQL),
+    ("player_lifetime_stats", report_sql.PLAYER_LIFETIME_STATS_SQL),
+    ("retention_cohorts", report_sql.RETENTION_COHORTS_SQL),
+    ("play_streaks", report_sql.PLAY_STREAKS_SQL),
+    ("weekday_hour_heatmap", report_sql.WEEKDAY_HOUR_HEATMAP_SQL),
+    ("session_gaps", report_sql.SESSION_GAPS_SQL),
+    ("level_transitions", report_sql.LEVEL_TRANSITIONS_SQL),
+    ("level_regressions", report_sql.LEVEL_REGRESSIONS_SQL),
+    ("concurrent_sessions_peak", report_sql.CONCURRENT_SESSIONS_PEAK_SQL),
+    ("overlapping_player_sessions", report_sql.OVERLAPPING_PLAYER_SESSIONS_SQL),
+    ("duration_percentiles_by_genre", report_sql.DURATION_PERCENTILES_BY_GENRE_SQL),
+    ("duration_histogram", report_sql.DURATION_HISTOGRAM_SQL),
+    ("landing_delay_profile", report_sql.LANDING_DELAY_PROFILE_SQL),
+    ("session_outliers", report_sql.SESSION_OUTLIERS_SQL),
+    ("top_players_by_xp", report_sql.TOP_PLAYERS_BY_XP_SQL),
+    ("top_games_by_playtime", report_sql.TOP_GAMES_BY_PLAYTIME_SQL),
+    ("achievement_leaderboard", report_sql.ACHIEVEMENT_LEADERBOARD_SQL),
+    ("publisher_weekly_rank", report_sql.PUBLISHER_WEEKLY_RANK_SQL),
+    ("whale_players", report_sql.WHALE_PLAYERS_SQL),
+    ("publisher_metrics", report_sql.PUBLISHER_METRICS_SQL),
+    ("genre_playmode_cube", report_sql.GENRE_PLAYMODE_CUBE_SQL),
+    ("level_band_rating_pivot", report_sql.LEVEL_BAND_RATING_PIVOT_SQL),
+    ("economy_balance_daily", report_sql.ECONOMY_BALANCE_DAILY_SQL),
+    ("afk_share_by_game", report_sql.AFK_SHARE_BY_GAME_SQL),
+    ("playmode_metrics", report_sql.PLAYMODE_METRICS_SQL),
+    ("release_age_engagement", report_sql.RELEASE_AGE_ENGAGEMENT_SQL),
+    ("drop_volume_audit", report_sql.DROP_VOLUME_AUDIT_SQL),
+    ("orphan_sessions", report_sql.ORPHAN_SESSIONS_SQL),
+    ("games_never_played", report_sql.GAMES_NEVER_PLAYED_SQL),
+    ("late_arriving_games", report_sql.LATE_ARRIVING_GAMES_SQL),
+    ("game_coplay_pairs", report_sql.GAME_COPLAY_PAIRS_SQL),
+    ("approx_top_games", report_sql.APPROX_TOP_GAMES_SQL),
+    ("games_history_scd2", report_sql.GAMES_HISTORY_SCD2_SQL),
 ]
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, sql, scale):
+def test_matches_report_sql(spark, name, sql, scale):
     from tests.conftest import tables_dir
     d = tables_dir(scale)
     assert_same_rows(getattr(jobs, name)(spark, d), sql, d)
@@ -80,7 +80,7 @@ def test_order_by_duration_is_descending_nulls_last(spark, sf001):
 
 @pytest.mark.parametrize("name,sql", REPORTS, ids=[c[0] for c in REPORTS])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_reports_match_reference_sql(spark, name, sql, scale):
+def test_reports_match_report_sql(spark, name, sql, scale):
     from tests.conftest import tables_dir
     d = tables_dir(scale)
     assert_same_rows(getattr(jobs, name)(spark, d), sql, d)
