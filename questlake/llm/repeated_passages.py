@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlake.llm.batches import (NOT_SPACE, Words, as_bytes, map_pieces, mix, window_hashes)
+from questlake.llm.batches import (NOT_SPACE, Words, as_bytes, map_pieces, mix, stored, window_hashes)
 from questlake.session import shared_dir
 
 #: Words in the groups that serve as anchors.
@@ -146,21 +146,25 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.record_batch({
             "path": path.view(np.int64),
             "doc": piece.column("doc").take(pa.array(paths.text[keep])),
-            "start": pa.array(paths.start[keep], pa.int32()),
+            "start": pa.array(paths.start[keep], pa.int32()), "size": pa.array(length, pa.int32()),
             "edges": pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(edges.view(np.int64)))})
 
-    paths = map_pieces(source, "text", cut, "path long, doc long, start int, edges array<long>").checkpoint()
+    def paths() -> DataFrame:
+        return map_pieces(source, "text", cut, "path long, doc long, start int, size int, edges array<long>")
+
     place = F.struct("doc", "start")
-    # Checkpointed, so that the join deals out both sides anew and can split a frequent path.
-    first = paths.groupBy("path").agg(F.min(place).alias("first")).checkpoint()
-    known = paths.join(first, "path").withColumn("repeats", place != F.col("first"))
-    edge = (known.select("doc", "start", "repeats", F.posexplode(
-                F.when(F.col("repeats"), F.array().cast("array<long>")).otherwise(F.col("edges"))).alias("step", "edge"))
+    # Only first occurrences bring their edges along. Stored, so that the join below deals
+    # out both sides anew and can split a frequent path.
+    first = stored(paths().groupBy("path").agg(F.min(F.struct("doc", "start", "edges")).alias("first"))
+                   .select("path", "first.*"), "paths")
+    again = (paths().select("path", "doc", "start", "size")
+             .join(first.select("path", F.struct("doc", "start").alias("first")), "path").where(place != F.col("first")))
+    edge = (first.select("doc", "start", F.posexplode("edges").alias("step", "edge"))
             .select("edge", "doc", (F.col("start") + F.col("step")).alias("start")))
-    shared = (edge.groupBy("edge").agg(F.min(place).alias("first"), F.count("*").alias("paths"))
-              .where("paths > 1").select("edge", "first").checkpoint())
+    shared = stored(edge.groupBy("edge").agg(F.min(place).alias("first"), F.count("*").alias("paths"))
+                    .where("paths > 1").select("edge", "first"), "edges")
     later = edge.join(shared, "edge").where(place != F.col("first"))
-    return (known.where("repeats").select("doc", "start", (F.col("start") + F.size("edges") + window - 1).alias("stop"))
+    return (again.select("doc", "start", (F.col("start") + F.col("size") + window - 1).alias("stop"))
             .union(later.select("doc", "start", (F.col("start") + window).alias("stop")))
             .select(F.col("doc").alias(id_col), "start", "stop"))
 
