@@ -8,7 +8,6 @@ seen the documents scored later.
 
 from __future__ import annotations
 
-import itertools
 import re
 
 import numpy as np
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from questlake.llm.batches import map_pieces
 
 #: The models are fitted on at most this many labelled texts, chosen by hash.
-TRAINING_ROWS = 16_000
+TRAINING_ROWS = 8000
 FOLDS = 3
 
 #: A word counts by its beginnings of these lengths, so that inflected forms are learned together.
@@ -70,20 +69,19 @@ class ToxicityChain:
     @classmethod
     def fit(cls, texts: list[str], labels: np.ndarray, categories: list[str]) -> ToxicityChain:
         """``labels`` has a column of 0 and 1 per category."""
-        found = [_stems(t) for t in texts]
-        times: dict[str, int] = {}
-        for stem in itertools.chain.from_iterable(found):
-            times[stem] = times.get(stem, 0) + 1
-        place = {w: i for i, w in enumerate(sorted(w for w, n in times.items() if n >= LEAST_TEXTS))}
-        entries = [(i, place[w]) for i, own in enumerate(found) for w in own if w in place]
-        row, column = np.array(entries or np.empty((0, 2)), np.int64).T
+        place: dict[str, int] = {}
+        found = [np.array([place.setdefault(w, len(place)) for w in _stems(t)], np.int32) for t in texts]
+        row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(own) for own in found])
+        column = np.concatenate([np.empty(0, np.int32), *found])
         total = np.bincount(column, minlength=len(place))
         tells = np.zeros(len(place))
         for label in labels.T:
             expected = total * label.mean()
             tells = np.maximum(tells, (np.bincount(column, label[row], len(place)) - expected) ** 2 / (expected + 1))
+        tells[total < LEAST_TEXTS] = -1
         new = np.full(len(place), -1)
-        chosen = np.argsort(-tells, kind="stable")[:STEMS]
+        chosen = np.lexsort((np.array(list(place)), -tells))[:STEMS]
+        chosen = chosen[tells[chosen] >= 0]
         new[chosen] = np.arange(len(chosen))
         words = np.zeros((len(texts), len(chosen)), np.float32)
         keep = new[column] >= 0
