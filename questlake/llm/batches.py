@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from questlake.session import run_folder
 
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _STEP = np.uint64(0x9E3779B97F4A7C15)

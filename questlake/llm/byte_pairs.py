@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from questlake.llm.batches import map_pieces
 
 #: Encoded text pieces that a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 1_200_000
+REMEMBERED = 400_000
 
 #: Characters with Unicode's White_Space property.
 SPACES = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))

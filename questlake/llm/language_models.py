@@ -28,7 +28,7 @@ DISCOUNT = 0.75
 BEGIN, END = "\x02" * (ORDER - 1), "\x03"
 
 #: Words whose costs a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 #: What is not learned: such a text, or any text if no language was learned.
 UNKNOWN = "und"
