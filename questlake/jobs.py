@@ -413,7 +413,7 @@ def overwrite_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_landing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "landing")
     landing.write_landing_json(current_sessions(spark, tables_dir), root)
-    files = landing.read_landing_files(spark, root, "*/*/*.json")
+    files = landing.read_landing_files(spark, root)
     return landing.parse_records(files, landing.SESSION_FIELDS, keep=("path",)).drop("_corrupt_record")
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from questlake.sources.parquet import stored
+
 
 def player_games(sessions: DataFrame) -> DataFrame:
     """Distinct (PlayerID, GameID) pairs with non-NULL GameID."""
@@ -27,30 +29,28 @@ def game_coplay_pairs(sessions: DataFrame, min_shared: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("shared_players")).filter(F.col("shared_players") >= min_shared)
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_rounds: int = 100,
-                         checkpoint_every: int = 4) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id of its connected component.
 
-    Min-label propagation over undirected edges ``(src, dst)``: each round a
-    vertex takes the smallest label among itself and its neighbours.  The
-    loop stops when no label changes (one scalar count per round reaches the
-    driver).  Lineage is cut with ``checkpoint()`` into the shared
-    checkpoint folder every few rounds.
+    In each round a vertex takes the smallest label among itself and its
+    neighbours, then that label's own label, so labels travel ever further and
+    long chains need few rounds.  The loop ends when no label changes.  Edges
+    and each round's labels are written to the shared folder.
     """
     both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    labels = vertices.select(F.col("id"), F.col("id").alias("label"))
-    for i in range(max_rounds):
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+    labels = vertices.select(F.col("id"), F.col("id").alias("label")).transform(stored, "labels")
+    changed = 1
+    while changed:
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label")
-        updated = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        if (i + 1) % checkpoint_every == 0:
-            updated = updated.checkpoint()
+        nearest = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("near"))
+        beyond = labels.select(F.col("id").alias("near"), F.col("label").alias("beyond"))
+        updated = nearest.join(beyond, "near", "left").select(
+            "id", F.least("near", "beyond").alias("label")).transform(stored, "labels")
         changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").filter(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = updated
-        if changed == 0:
-            break
     return labels
 
 

@@ -25,6 +25,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of one small file."""
+    return spark.read.text(path, wholetext=True).first().value
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small file, replacing it if it exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
 def delete_tree(spark: SparkSession, path: str) -> bool:
     """Delete a folder tree; callers pass only folders they created in this run."""
     fs, p = _fs(spark, path)

@@ -6,15 +6,18 @@ external Parquet table whose location is one immutable run folder
 only after the write has committed points the catalog entry at it, so a
 failed write leaves the previous contents readable and readers see either
 the old or the new contents, never a mix.  Column changes are rejected
-before anything is written.
+before anything is written.  A small file beside the run folders names the
+current one, so a table outlives a catalog that is lost with its session.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from questlake.sources import fs
 
@@ -53,10 +56,24 @@ class TableStore:
                            f"LOCATION '{self.root}/{layer}'")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(layer, name))
+        """Whether the table was ever written; makes it known to a catalog that has lost it."""
+        table = self.qualified(layer, name)
+        if self.spark.catalog.tableExists(table):
+            return True
+        if not fs.exists(self.spark, self._pointer(layer, name)):
+            return False
+        current = json.loads(fs.read_text(self.spark, self._pointer(layer, name)))
+        self.create_databases([layer])
+        self._point_to(table, current["path"], StructType.fromJson(current["schema"]), current["partition_by"])
+        return True
+
+    def _pointer(self, layer: str, name: str) -> str:
+        """The file that names a table's current run folder, whatever the catalog remembers."""
+        return f"{self.root}/{layer}/{name.lower()}/current.json"
 
     def read(self, layer: str, name: str) -> DataFrame:
         """Current contents of a table by layer and name (any letter case)."""
+        self.exists(layer, name)
         return self.spark.table(self.qualified(layer, name))
 
     def overwrite(self, layer: str, name: str, df: DataFrame,
@@ -75,7 +92,7 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         self.created.append(path)
-        self._point_to(table, path, df, partition_by)
+        self._switch(layer, name, path, df.schema, partition_by)
         return self.spark.table(table)
 
     def _new_run_path(self, layer: str, name: str) -> str:
@@ -89,7 +106,13 @@ class TableStore:
                 return r["data_type"]
         raise KeyError(name)
 
-    def _point_to(self, table: str, path: str, df: DataFrame, partition_by) -> None:
+    def _switch(self, layer: str, name: str, path: str, schema: StructType, partition_by) -> None:
+        """Make a finished run folder the table's current one."""
+        fs.write_text(self.spark, self._pointer(layer, name), json.dumps(
+            {"path": path, "schema": schema.jsonValue(), "partition_by": partition_by}))
+        self._point_to(self.qualified(layer, name), path, schema, partition_by)
+
+    def _point_to(self, table: str, path: str, schema: StructType, partition_by) -> None:
         if self.spark.catalog.tableExists(table):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             if partition_by:
@@ -97,7 +120,7 @@ class TableStore:
             self.spark.catalog.refreshTable(table)
         else:
             parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
             self.spark.sql(f"CREATE TABLE {table} ({cols}) USING {self.fmt}{parts} LOCATION '{path}'")
             if partition_by:
                 self.spark.sql(f"MSCK REPAIR TABLE {table}")
@@ -130,7 +153,7 @@ class TableStore:
         path = self._new_run_path(layer, name)
         df.repartition(n).write.format(self.fmt).mode("errorifexists").save(path)
         self.created.append(path)
-        self._point_to(self.qualified(layer, name), path, df, None)
+        self._switch(layer, name, path, df.schema, None)
         if any(old_path.rstrip("/").endswith(p.split(":", 1)[-1].rstrip("/")) for p in self.created[:-1]):
             fs.delete_tree(self.spark, old_path)
         return self.read(layer, name)

@@ -99,3 +99,35 @@ def test_landing_round_trip(spark, sf001):
     want = cur.select(F.col("_file").alias("path"), *[c for c in back.columns if c != "path"])
     assert normalized(back.collect()) == normalized(want.collect())
     assert back.select("path").distinct().count() == cur.select("_file").distinct().count()
+
+
+def test_every_record_and_every_fault_is_seen(spark):
+    one = '{"PlayerID": "p1", "SessionID": "s1"}'
+    bodies = {  # made up for the test: (rows, reason)
+        one + "\n" + one: (1, "invalid_json"),
+        f"[{one}] junk": (1, "invalid_json"),
+        f"{one}, {one}": (1, "invalid_json"),
+        f"[1, {one}]": (2, "not_records"),
+        "42": (1, "not_records"),
+        "\n\t \n": (0, None),
+        '{"PlayerID": "p0", "PlayerID": "p1", "SessionID": "s1"}': (1, None),
+    }
+    files = spark.createDataFrame([(f"Players/d/{i}.json", T0, b) for i, b in enumerate(bodies)],
+                                  "path string, landed_at timestamp, body string")
+    rows = landing.scan_json_array(files).collect()
+    reasons = {r.path: r.reason for r in landing.quarantine_corrupt_files(files)[1].collect()}
+    for i, (body, (count, reason)) in enumerate(bodies.items()):
+        own = [r for r in rows if r.path == f"Players/d/{i}.json"]
+        assert len(own) == count, body
+        assert reasons.get(f"Players/d/{i}.json") == reason, body
+        assert all(r._corrupt_record == (body if reason == "invalid_json" else None) for r in own)
+        assert sum(r.PlayerID == "p1" for r in own) == (count > 0 and reason != "invalid_json" and body != "42")
+
+
+def test_paths_that_need_escaping_at_any_depth(spark):
+    from questlake.session import run_folder
+    root = run_folder(spark, "test-landing")
+    rows = [("a b+c%.json", "s1"), ("x/y/z/ä.txt", "s2")]
+    landing.write_landing_json(spark.createDataFrame(rows, "_file string, SessionID string"), root, ["SessionID"])
+    back = landing.parse_records(landing.read_landing_files(spark, root), [("SessionID", "string")], keep=("path",))
+    assert sorted((r.path, r.SessionID) for r in back.collect()) == rows

@@ -57,3 +57,16 @@ def test_table_counts(spark, store):
     store.overwrite("gold", "b", spark.range(1))
     got = {(r.database, r.table_name): r.row_count for r in store.table_counts().collect()}
     assert got == {("bronze", "a"): 4, ("gold", "b"): 1}
+
+
+def test_tables_outlive_the_catalog(spark, store):
+    rows = spark.range(6).withColumn("day", F.col("id") % 2)
+    store.overwrite("silver", "kept", rows, partition_by=["day"])
+    store.overwrite("silver", "kept", rows.filter("id < 4"), partition_by=["day"])
+    spark.sql(f"DROP TABLE {store.qualified('silver', 'kept')}")  # as after a restart without a stored catalog
+    again = TableStore(spark, store.root, namespace=store.namespace)
+    assert again.exists("silver", "kept") and not again.exists("silver", "other")
+    assert sorted(r.id for r in again.read("silver", "kept").collect()) == [0, 1, 2, 3]
+    spark.sql(f"DROP TABLE {store.qualified('silver', 'kept')}")
+    with pytest.raises(SchemaChangeError):
+        again.overwrite("silver", "kept", spark.range(2))
