@@ -12,8 +12,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from questlake.session import run_folder
-
 PIECE_BYTES = 2 << 20
 
 _MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -51,16 +49,6 @@ def map_pieces(rows: DataFrame, column: str, function: Callable[[pa.RecordBatch]
     return rows.mapInArrow(run, schema)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """``rows``, written to a fresh folder under the shared one and read from there.
-
-    Cuts lineage like a checkpoint, in far less space.
-    """
-    path = run_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def as_bytes(values: pa.Array) -> list[bytes]:
     """UTF-8 bytes of each text; null counts as empty."""
     return [b"" if v is None else v for v in values.cast(pa.binary()).to_pylist()]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from questlake.sources.parquet import stored
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component): the smallest node reachable from each node that has a link.
@@ -12,7 +14,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     Alternates two steps until the edges stay the same: every node hands its smallest
     neighbour to its larger neighbours, then to its smaller ones.  Paths shrink
     geometrically, so long chains need few steps.  Each step is written to the shared
-    checkpoint folder; an empty input gives an empty result.
+    folder; an empty input gives an empty result.
     """
 
     def passed_on(edges: DataFrame, larger: bool) -> DataFrame:
@@ -20,20 +22,20 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         if larger:
             edges = edges.union(edges.select("low", "high"))
         least = edges.groupBy("high").agg(F.min("low").alias("near")).select(
-            "high", F.least("near", "high").alias("near")).checkpoint()
+            "high", F.least("near", "high").alias("near")).transform(stored, "links")
         out = edges.join(least, "high")
         if larger:
             out = out.where("low > high").select(F.col("low").alias("high"), F.col("near").alias("low"))
         else:
             out = out.select(F.col("low").alias("high"), F.col("near").alias("low")).union(
                 least.select("high", F.col("near").alias("low")))
-        return out.where("high != low").distinct().checkpoint()
+        return out.where("high != low").distinct().transform(stored, "links")
 
     def state(edges: DataFrame) -> tuple:
         return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
 
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low")).where(
-        "high != low").distinct().checkpoint()
+        "high != low").distinct().transform(stored, "links")
     before = state(edges)
     while before[0]:
         edges = passed_on(passed_on(edges, True), False)
