@@ -11,7 +11,7 @@ from questlake.sources.parquet import stored
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component): the smallest node reachable from each node that has a link.
 
-    Alternates two steps until the edges stay the same: every node hands its smallest
+    Alternates two steps until every component is a star around its smallest node: every node hands its smallest
     neighbour to its larger neighbours, then to its smaller ones.  Paths shrink
     geometrically, so long chains need few steps.  Each step is written to the shared
     folder; an empty input gives an empty result.
@@ -31,17 +31,15 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
                 least.select("high", F.col("near").alias("low")))
         return out.where("high != low").distinct().transform(stored, "links")
 
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
+    def all_stars(edges: DataFrame) -> bool:
+        """Whether every node has either one smaller neighbour or only larger ones."""
+        ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up")).union(edges.select("low", F.lit(0)))
+        nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("all"))
+        return not nodes.agg(F.max((F.col("up") > 0) & (F.col("all") > 1))).first()[0]
 
     edges = links.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low")).where(
         "high != low").distinct().transform(stored, "links")
-    before = state(edges)
-    while before[0]:
+    while not all_stars(edges):
         edges = passed_on(passed_on(edges, True), False)
-        after = state(edges)
-        if after == before:
-            break
-        before = after
     return (edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
             .union(edges.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()))
