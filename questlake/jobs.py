@@ -282,8 +282,11 @@ def drop_volume_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, quarantined = quality.split_valid(_sessions(spark, tables_dir), _games(spark, tables_dir))
-    return quarantined
+    """Write clean rows to silver.valid_sessions and the others, with reasons, to silver.quarantined_sessions."""
+    valid, quarantined = quality.split_valid(_sessions(spark, tables_dir), _games(spark, tables_dir))
+    store = new_store(spark, "validation")
+    store.overwrite("silver", "valid_sessions", valid)
+    return store.overwrite("silver", "quarantined_sessions", quarantined)
 
 
 def orphan_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,8 +369,11 @@ def scan_json_array(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_corrupt_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, bad = landing.quarantine_corrupt_files(_landing(spark, tables_dir))
-    return bad
+    """Write loadable files to bronze.loadable_files and the others, with a reason, to bronze.quarantined_files."""
+    good, bad = landing.quarantine_corrupt_files(_landing(spark, tables_dir))
+    store = new_store(spark, "quarantine")
+    store.overwrite("bronze", "loadable_files", good)
+    return store.overwrite("bronze", "quarantined_files", bad)
 
 
 def landing_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,21 +35,14 @@ def games_history_scd2(games: DataFrame, attrs: list[str] | None = None) -> Data
         "is_current", F.col("valid_to").isNull())
 
 
-def merge_history(history: DataFrame, new_records: DataFrame, attrs: list[str] | None = None) -> DataFrame:
-    """Merge newly landed game records into an SCD2 history table.
+def merge_history(history: DataFrame, records: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rebuild the versions of the ``touched`` GameIDs from all their records.
 
-    Versions are rebuilt only for the GameIDs that received records: their
-    current history rows (as records) and the new records are replayed; all
-    other games keep their rows untouched.
+    A record may have landed between two that are merged already, so stored
+    versions alone are not enough.  All other games keep their rows.
     """
-    attrs = attrs or GAME_ATTRIBUTES
-    touched = new_records.select("GameID").distinct()
-    keep = history.join(touched, "GameID", "left_anti")
-    replay = history.join(touched, "GameID", "left_semi").select(
-        "GameID", *attrs, F.col("valid_from").alias("_landed_at"), F.lit("").alias("_file"))
-    fresh = new_records.select("GameID", *attrs, "_landed_at", "_file")
-    rebuilt = games_history_scd2(replay.unionByName(fresh), attrs)
-    return keep.unionByName(rebuilt)
+    keep = history.join(touched, "GameID", "left_anti").select(*history.columns)
+    return keep.unionByName(games_history_scd2(records.join(touched, "GameID", "left_semi")))
 
 
 def asof_session_game_join(sessions: DataFrame, games: DataFrame) -> DataFrame:

@@ -147,3 +147,17 @@ def late_arriving_games(sessions: DataFrame, games: DataFrame) -> DataFrame:
     hours = (F.unix_micros("game_first_landed_at") - F.unix_micros("session_landed_at")) / 3.6e9
     return j.select("SessionID", "GameID", "session_landed_at", "game_first_landed_at",
                     hours.alias("wait_hours"))
+
+
+def compare_tables(a: DataFrame, b: DataFrame, only_a: str, only_b: str) -> DataFrame:
+    """Rows of two tables with equal columns, matching ones once, and ``found_in``: both, ``only_a`` or ``only_b``.
+
+    NULL equals NULL; rows that occur n times match n times.
+    """
+    counted = (a.withColumn("_a", F.lit(1)).withColumn("_b", F.lit(0))
+               .unionByName(b.withColumn("_a", F.lit(0)).withColumn("_b", F.lit(1)))
+               .groupBy(*a.columns).agg(F.sum("_a").cast("int").alias("_a"), F.sum("_b").cast("int").alias("_b")))
+    shared = F.least("_a", "_b")
+    return counted.select(*a.columns, F.explode(F.concat(
+        F.array_repeat(F.lit("both"), shared), F.array_repeat(F.lit(only_a), F.col("_a") - shared),
+        F.array_repeat(F.lit(only_b), F.col("_b") - shared))).alias("found_in"))

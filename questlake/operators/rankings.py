@@ -7,7 +7,7 @@ each map task forwards at most k rows per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,10 +20,15 @@ def top_players_by_xp(sessions: DataFrame, k: int = 10) -> DataFrame:
         .select("GameID", "rank", "PlayerID", "total_xp")
 
 
+def _total_minutes() -> Column:
+    """Sum of ``minutes`` in whole seconds, so that it doesn't depend on the order of rows and ties are exact."""
+    return F.sum(F.round(F.col("minutes") * 60).cast("long")) / 60.0
+
+
 def top_games_by_playtime(sessions: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` games with the most total minutes (ties by GameID)."""
     totals = sessions.filter(F.col("GameID").isNotNull() & F.col("minutes").isNotNull()).groupBy(
-        "GameID").agg(F.sum("minutes").alias("total_minutes"), F.count(F.lit(1)).alias("sessions"))
+        "GameID").agg(_total_minutes().alias("total_minutes"), F.count(F.lit(1)).alias("sessions"))
     # Global top-k: the partial window-group limit keeps k rows per map task.
     w = Window.orderBy(F.col("total_minutes").desc(), F.col("GameID").asc())
     return totals.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k) \
@@ -44,7 +49,7 @@ def publisher_weekly_rank(sessions_with_game: DataFrame) -> DataFrame:
     s = sessions_with_game.filter(F.col("start").isNotNull() & F.col("minutes").isNotNull())
     weekly = s.groupBy(F.to_date(F.date_trunc("week", "start")).alias("week_start"),
                        F.trim("Publisher").alias("Publisher")).agg(
-        F.sum("minutes").alias("total_minutes"))
+        _total_minutes().alias("total_minutes"))
     w = Window.partitionBy("week_start").orderBy(F.col("total_minutes").desc())
     return weekly.withColumn("place", F.dense_rank().over(w).cast("int"))
 

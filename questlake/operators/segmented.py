@@ -87,31 +87,22 @@ def exact_percentiles(df: DataFrame, keys: list[str], value_col: str, qs: dict[s
     """Exact q-percentiles per key with linear interpolation at position q*(n-1).
 
     Equal values are first counted per ``(keys, value)``; a segmented
-    running count then gives every distinct value its rank range, and the
-    ranks each percentile needs are looked up by a range join on the key.
+    running count then gives every distinct value its rank range, and one
+    aggregation picks the values at the ranks that the percentiles need.
     No task ever holds all values of a key.  ``bucket`` is a monotone
     function of the value used to split hot keys.
     """
     v = value_col
     counts = df.filter(F.col(v).isNotNull()).groupBy(*keys, v).agg(F.count(F.lit(1)).alias("_c"))
     ranked = running_total(counts, keys, v, "_c", bucket, "_upto")  # ranks [_upto-_c, _upto)
-    n = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    out = n
+    placed = join_on(ranked, counts.groupBy(*keys).agg(F.sum("_c").alias("_n")), keys)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("_upto") - F.col("_c")) & (rank < F.col("_upto")), F.col(v)))
+
+    picked = [F.max("_n").alias("_count")]
     for name, q in qs.items():
-        pos = (F.col("_n") - 1) * F.lit(float(q))
-        need = n.select(*keys, F.floor(pos).cast("long").alias("_lo"),
-                        F.ceil(pos).cast("long").alias("_hi"), (pos - F.floor(pos)).alias("_frac"))
-        r = ranked.select(*keys, F.col(v).alias("_v"), (F.col("_upto") - F.col("_c")).alias("_from"),
-                          F.col("_upto").alias("_to"))
-        lo = _join(need, r, keys).filter((F.col("_lo") >= F.col("_from")) & (F.col("_lo") < F.col("_to"))) \
-            .select(*keys, F.col("_v").alias("_vlo"), "_frac", "_hi")
-        r2 = r.select(*keys, F.col("_v").alias("_vhi"), F.col("_from").alias("_f2"), F.col("_to").alias("_t2"))
-        both = _join(lo, r2, keys).filter((F.col("_hi") >= F.col("_f2")) & (F.col("_hi") < F.col("_t2")))
-        value = both.select(*keys, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac"))
-                            .alias(name))
-        out = _join(out, value, keys, "left")
-    return out.withColumnRenamed("_n", "_count")
-
-
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    return join_on(left, right, keys, how)
+        place = (F.col("_n") - 1) * F.lit(float(q))
+        low, high = at(F.floor(place)), at(F.ceil(place))
+        picked.append((low + (high - low) * F.max(place - F.floor(place))).alias(name))
+    return placed.groupBy(*keys).agg(*picked)

@@ -98,10 +98,17 @@ def merge_games(store: TableStore, batch: DataFrame) -> DataFrame:
 
 
 def merge_game_history(store: TableStore, batch: DataFrame) -> DataFrame:
-    """Merge game records into the SCD2 history table: close current versions, add new ones."""
-    b = batch.filter(F.col("GameID").isNotNull())
+    """Merge game records (non-NULL GameID) into the SCD2 history table.
+
+    The distinct records are kept in a table of their own, from which the
+    history of every game in the batch is rebuilt.  So neither the order of
+    the batches nor a repeated batch changes the result.
+    """
+    b = batch.filter(F.col("GameID").isNotNull()).select("GameID", *versions.GAME_ATTRIBUTES, "_landed_at", "_file")
+    known = store.read("silver", "games_records").unionByName(b) if store.exists("silver", "games_records") else b
+    records = store.overwrite("silver", "games_records", known.distinct())
     if store.exists("silver", "games_history"):
-        merged = history.merge_history(store.read("silver", "games_history"), b)
+        merged = history.merge_history(store.read("silver", "games_history"), records, b.select("GameID").distinct())
     else:
-        merged = history.games_history_scd2(b)
+        merged = history.games_history_scd2(records)
     return store.overwrite("silver", "games_history", merged)

@@ -59,14 +59,14 @@ def write_hourly_game_starts(stream: DataFrame, results_path: str, checkpoint: s
 
     Each micro-batch's updated (game, hour) counts replace the stored rows
     with the same key.  Every version of the table is written to a folder
-    named by batch id, so replaying a batch after a failure rewrites the
-    same folder instead of adding to it; readers take the newest complete
-    version.
+    named by batch id.  A batch builds on the newest version before its own,
+    so one replayed after a failure rewrites its folder with the same counts;
+    readers take the newest complete version.
     """
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_version(spark, results_path)
+        previous = latest_version(spark, results_path, before=batch_id)
         if previous is not None:
             keep = previous.join(batch.select("GameID", "window_start"),
                                  (previous["GameID"].eqNullSafe(batch["GameID"]))
@@ -81,13 +81,15 @@ def write_hourly_game_starts(stream: DataFrame, results_path: str, checkpoint: s
     return _run(q, until_done)
 
 
-def latest_version(spark: SparkSession, results_path: str) -> DataFrame | None:
-    """The newest complete version of a versioned results table, or None."""
+def latest_version(spark: SparkSession, results_path: str, before: int | None = None) -> DataFrame | None:
+    """The newest complete version (of those before batch ``before``) of a versioned results table, or None."""
     from questlake.sources import fs
     if not fs.exists(spark, results_path):
         return None
     versions = sorted(p for p, _ in _dirs(spark, results_path) if "version=" in p)
     for path in reversed(versions):
+        if before is not None and int(path.rsplit("version=", 1)[1]) >= before:
+            continue
         if fs.exists(spark, path + "/_SUCCESS"):
             return spark.read.parquet(path)
     return None

@@ -96,3 +96,18 @@ def test_stratified_sample_is_repeatable_and_sized(spark, sf001):
         "GameID", "left_semi").count()
     kept = a.filter("Genre = 'FPS'").count()
     assert abs(kept - n * 0.5) <= 4 * math.sqrt(n * 0.25) + 1
+
+
+def test_sample_fraction_of_the_null_stratum(spark):
+    from questlake.operators.sampling import stratified_sample
+    rows = spark.createDataFrame([(i, None if i % 2 else "FPS") for i in range(40)], "id long, genre string")
+    kept = stratified_sample(rows, "genre", "id", fractions={None: 1.0, "FPS": 0.0})
+    assert sorted(r.id for r in kept.collect()) == list(range(1, 40, 2))
+
+
+def test_every_session_is_either_valid_or_quarantined(spark, odd):
+    from questlake.operators.quality import split_valid
+    sessions, games = (spark.read.parquet(f"{odd}/{t}.parquet") for t in ("players_activity", "games_info"))
+    valid, quarantined = split_valid(sessions, games)
+    assert valid.count() + quarantined.count() == sessions.count()
+    assert jobs.validate_sessions(spark, odd).exceptAll(quarantined).count() == 0
