@@ -21,7 +21,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from questlake.llm.batches import (NOT_SPACE, Words, as_bytes, map_pieces, mix, window_hashes)
@@ -116,19 +116,31 @@ def _repeated_anchor_table(docs: DataFrame, text: str, window: int) -> np.ndarra
     return table.ravel()
 
 
-def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20) -> DataFrame:
+def text_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """What tells apart the texts that share an id: their hash, or 0 throughout if no rows share one.
+
+    The key travels with every edge, where a constant takes next to no space.
+    """
+    shared = docs.groupBy(F.col(id_col).cast("long").alias("doc")).agg(F.count("*").alias("rows")).where("rows > 1")
+    return F.lit(0).cast("long") if shared.isEmpty() else F.xxhash64(text_col)
+
+
+def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 20,
+                   key: Column | None = None) -> DataFrame:
     """Runs of words covered by windows whose words also start earlier.
 
-    Returns (``id_col`` long, ``start`` int, ``stop`` int): words start to stop - 1 repeat
-    an earlier passage of at least ``window`` words.  Earlier means in a document of smaller
-    id, or in the same document at a smaller position.  Spans may overlap; order is free.
-    A null id comes before all others.  Rows that share an id are one document laid over
-    itself: equal windows at equal positions are the same window, so neither repeats.
+    Returns (``id_col`` long, ``text_key`` long, ``start`` int, ``stop`` int): words start to
+    stop - 1 repeat an earlier passage of at least ``window`` words.  Earlier means in a
+    document of smaller id, or in the same document at a smaller position.  Spans may overlap
+    or come several times; order is free.  A null id comes before all others.  Different texts
+    that share an id are documents of their own, in the order of their ``text_key`` (``key`` if
+    given).  Rows that share id and text are one document, so neither repeats the other.
     Texts that are null or shorter than ``window`` words have no spans.
     """
     spark = docs.sparkSession
     shared_dir(spark)
-    source = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+    key = text_key(docs, id_col, text_col) if key is None else key
+    source = docs.select(F.col(id_col).cast("long").alias("doc"), key.alias("text_key"), F.col(text_col).alias("text"))
     filled = spark.sparkContext.broadcast(_repeated_anchor_table(source, "text", window))
 
     def cut(piece: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -147,27 +159,28 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.record_batch({
             "path": path.view(np.int64),
             "doc": piece.column("doc").take(pa.array(paths.text[keep])),
+            "text_key": piece.column("text_key").take(pa.array(paths.text[keep])),
             "start": pa.array(paths.start[keep], pa.int32()), "size": pa.array(length, pa.int32()),
             "edges": pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(edges.view(np.int64)))})
 
     def paths() -> DataFrame:
-        return map_pieces(source, "text", cut, "path long, doc long, start int, size int, edges array<long>")
+        return map_pieces(source, "text", cut, "path long, doc long, text_key long, start int, size int, edges array<long>")
 
-    place = F.struct("doc", "start")
+    place = F.struct("doc", "text_key", "start")
     # Only first occurrences bring their edges along. Stored, so that the join below deals
     # out both sides anew and can split a frequent path.
-    first = stored(paths().groupBy("path").agg(F.min(F.struct("doc", "start", "edges")).alias("first"))
+    first = stored(paths().groupBy("path").agg(F.min(F.struct("doc", "text_key", "start", "edges")).alias("first"))
                    .select("path", "first.*"), "paths")
-    again = (paths().select("path", "doc", "start", "size")
-             .join(first.select("path", F.struct("doc", "start").alias("first")), "path").where(place != F.col("first")))
-    edge = (first.select("doc", "start", F.posexplode("edges").alias("step", "edge"))
-            .select("edge", "doc", (F.col("start") + F.col("step")).alias("start")))
+    again = (paths().select("path", "doc", "text_key", "start", "size")
+             .join(first.select("path", place.alias("first")), "path").where(place != F.col("first")))
+    edge = (first.select("doc", "text_key", "start", F.posexplode("edges").alias("step", "edge"))
+            .select("edge", "doc", "text_key", (F.col("start") + F.col("step")).alias("start")))
     shared = stored(edge.groupBy("edge").agg(F.min(place).alias("first"), F.count("*").alias("paths"))
                     .where("paths > 1").select("edge", "first"), "edges")
     later = edge.join(shared, "edge").where(place != F.col("first"))
-    return (again.select("doc", "start", (F.col("start") + F.col("size") + window - 1).alias("stop"))
-            .union(later.select("doc", "start", (F.col("start") + window).alias("stop")))
-            .select(F.col("doc").alias(id_col), "start", "stop"))
+    return (again.select("doc", "text_key", "start", (F.col("start") + F.col("size") + window - 1).alias("stop"))
+            .union(later.select("doc", "text_key", "start", (F.col("start") + window).alias("stop")))
+            .select(F.col("doc").alias(id_col), "text_key", "start", "stop"))
 
 
 def _kept(text: bytes, spans: list[tuple[int, int]] | None) -> tuple[int, list[bytes]]:
@@ -184,11 +197,14 @@ def _kept(text: bytes, spans: list[tuple[int, int]] | None) -> tuple[int, list[b
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str, window: int) -> DataFrame:
     """(row: all columns of the input, text, spans) for every row."""
-    spans = (repeated_spans(docs, id_col, text_col, window)
-             .groupBy(id_col).agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-             .select(F.col(id_col).alias("doc"), "spans"))
-    rows = docs.select(F.struct("*").alias("row"))
-    return (rows.join(spans, F.col(f"row.`{id_col}`").cast("long").eqNullSafe(F.col("doc")), "left")
+    key = text_key(docs, id_col, text_col)
+    # A set, as rows that share id and text bring the same spans.
+    spans = (repeated_spans(docs, id_col, text_col, window, key)
+             .groupBy(id_col, "text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+             .select(F.col(id_col).alias("doc"), "text_key", "spans"))
+    rows = docs.select(F.struct("*").alias("row"), key.alias("row_key"))
+    same = F.col(f"row.`{id_col}`").cast("long").eqNullSafe(F.col("doc")) & (F.col("row_key") == F.col("text_key"))
+    return (rows.join(spans, same, "left")
             .select("row", F.col(f"row.`{text_col}`").alias("text"), "spans"))
 
 

@@ -54,3 +54,15 @@ def test_other_columns_repeated_ids_and_empty_tables(spark):
     assert {r.start: r.text for r in out.collect()} == {1: long, 2: long, 3: "a  b", 4: "new end", 5: None}
     assert repeated_spans(docs.limit(0)).count() == 0
     assert passage_digests(docs.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_keep_their_own_words(spark):
+    passage = [f"w{i}" for i in range(25)]
+    looped = " ".join([*passage, "between", *passage, "end"])
+    others = [" ".join(f"{c}{i}" for i in range(n)) for c, n in (("x", 60), ("y", 10))]
+    for doc in (None, 7):
+        rows = [(doc, t) for t in (looped, looped, *others, None)] + [(9, " ".join(["new", *passage]))]
+        out = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+        once = " ".join([*passage, "between", "end"])
+        assert sorted(map(tuple, out.collect()), key=str) == sorted(
+            [(doc, t) for t in (once, once, *others, None)] + [(9, "new")], key=str)
