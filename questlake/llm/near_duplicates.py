@@ -14,7 +14,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questlake.llm.batches import as_bytes, map_pieces
@@ -49,13 +49,18 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3) -> DataFrame:
     """(id_col long, fingerprint long) for every row; null texts count as empty."""
+    return _with_fingerprints(docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text")), shingle_words)
+
+
+def _with_fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """``rows``, long columns and then ``text``, with the fingerprint in place of the text."""
+    names = rows.columns[:-1]
 
     def run(piece: pa.RecordBatch) -> pa.RecordBatch:
-        prints = np.array([simhash(t, shingle_words) for t in as_bytes(piece.column(1))], np.uint64)
-        return pa.record_batch([piece.column(0), pa.array(prints.view(np.int64))], [id_col, "fingerprint"])
+        prints = np.array([simhash(t, shingle_words) for t in as_bytes(piece.column("text"))], np.uint64)
+        return pa.record_batch([*piece.columns[:-1], pa.array(prints.view(np.int64))], [*names, "fingerprint"])
 
-    return map_pieces(docs.select(F.col(id_col).cast("long").alias(id_col), F.col(text_col).alias("text")), "text",
-                      run, f"`{id_col}` long, fingerprint long")
+    return map_pieces(rows, "text", run, "".join(f"`{n}` long, " for n in names) + "fingerprint long")
 
 
 def _offsets(radius: int) -> np.ndarray:
@@ -93,6 +98,14 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     return a.join(b, (a["cell"] == b["cell"]) & near).select("a", "b").distinct()
 
 
+def _components(prints: DataFrame, least: Column, max_distance: int) -> DataFrame:
+    """(fingerprint, least, component) of each distinct fingerprint; ``least`` is an aggregate over its rows."""
+    distinct = prints.groupBy("fingerprint").agg(least.alias("least")).checkpoint()
+    members = connected_components(close_fingerprints(distinct, max_distance), "a", "b")
+    return distinct.join(members, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Per row: its id, its fingerprint as 16 hex digits, and its group's smallest id.
@@ -103,10 +116,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     shared_dir(docs.sparkSession)
     prints = fingerprints(docs, id_col, text_col, shingle_words).checkpoint()
-    distinct = prints.groupBy("fingerprint").agg(F.min(id_col).alias("least")).checkpoint()
-    members = connected_components(close_fingerprints(distinct, max_distance), "a", "b")
-    named = distinct.join(members, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    named = _components(prints, F.min(id_col), max_distance)
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     # Checkpointed, so that the join below can split a frequent fingerprint.
     groups = named.join(least, "component").select("fingerprint", "component_id").checkpoint()
@@ -118,12 +128,17 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the one with the smallest id.
 
-    Where several rows have that id, one of them stays.  Rows with a null id all stay.
+    Rows without an id come after all others, and among different texts with one id the hash
+    decides.  Exactly one row of each group stays.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_distance)
-    kept = groups.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("kept")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"))
-    one = Window.partitionBy("id").orderBy(F.xxhash64(f"row.`{text_col}`"))
-    chosen = (rows.join(kept, F.col("id") == F.col("kept"), "left_semi")
-              .withColumn("nth", F.row_number().over(one)).where("nth = 1"))
-    return chosen.select("row").union(rows.where("id IS NULL").select("row")).select("row.*")
+    shared_dir(docs.sparkSession)
+    place = ["no_id", "id", "text_hash"]
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).isNull().cast("long").alias("no_id"),
+                       F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    prints = _with_fingerprints(rows.select(*place, F.col(f"row.`{text_col}`").alias("text")), shingle_words)
+    kept = (_components(prints, F.min(F.struct(*place)), max_distance)
+            .groupBy("component").agg(F.min("least").alias("least")).select("least.*"))
+    # Rows that share id and text are all found by the join.
+    one = Window.partitionBy(*place).orderBy("text_hash")
+    return (rows.join(kept, place, "left_semi")
+            .withColumn("nth", F.row_number().over(one)).where("nth = 1").select("row.*"))

@@ -74,5 +74,13 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")
     out = keep_one_of_each_group(docs)
     assert out.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.text == long) for r in out.collect()) == [(0, True), (3, True), (7, False), (9, False)]
+    assert sorted((r.doc_id or 0, r.text == long) for r in out.collect()) == [(3, True), (7, False), (9, False)]
     assert near_duplicate_groups(docs.limit(0)).count() == keep_one_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_every_group_keeps_one_row_when_ids_are_shared_or_missing(spark):
+    texts = [" ".join(f"{c}{i}" for i in range(60)) for c in "abcd"]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (None, texts[0]),
+            (None, texts[2]), (None, texts[2]), (None, texts[3])]
+    out = keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, out.collect()), key=lambda r: r[1]) == list(zip((1, 1, None, None), texts))
