@@ -9,6 +9,7 @@ seen the documents scored later.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,28 @@ FOLDS = 3
 #: A word counts by its beginnings of these lengths, so that inflected forms are learned together.
 BEGINNINGS = (4, 5, 6)
 
+#: Besides, all groups of neighbouring characters count, so that every part of a long run is read:
+#: groups as long as the longest beginning or, in scripts without spaces between words, pairs.
+PAIR = 2
+
 #: Stems in fewer training texts than this are not learned; of the others, those tell most
 #: whose texts differ most in their labels from what the average text would make expect.
 LEAST_TEXTS = 5
 STEMS = 1024
 
 _WORD = re.compile(r"[^\W_]+")
+#: Thai and Lao, Burmese, Khmer, Japanese syllables, Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
-def _stems(text: str) -> set[str]:
-    return {w[:n] for w in set(_WORD.findall(text.lower())) for n in BEGINNINGS}
+def _stems(text: str) -> Iterator[str]:
+    """Beginnings and character groups of the words; some come several times."""
+    for word in set(_WORD.findall(text.lower())):
+        for n in BEGINNINGS:
+            yield word[:n]
+        size = BEGINNINGS[-1] if word.isascii() or not _UNSPACED.search(word) else PAIR
+        for i in range(len(word) - size + 1):
+            yield word[i:i + size]
 
 
 def _chance(score: np.ndarray) -> np.ndarray:
@@ -70,7 +83,7 @@ class ToxicityChain:
     def fit(cls, texts: list[str], labels: np.ndarray, categories: list[str]) -> ToxicityChain:
         """``labels`` has a column of 0 and 1 per category."""
         place: dict[str, int] = {}
-        found = [np.array([place.setdefault(w, len(place)) for w in _stems(t)], np.int32) for t in texts]
+        found = [np.array([place.setdefault(w, len(place)) for w in set(_stems(t))], np.int32) for t in texts]
         row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(own) for own in found])
         column = np.concatenate([np.empty(0, np.int32), *found])
         total = np.bincount(column, minlength=len(place))

@@ -38,3 +38,14 @@ def test_nulls_and_empty_tables(spark):
         out = score_toxicity(docs, learn_toxicity(docs, own, ["toxic"])).collect()
         assert len(out) == 3 and all(0 <= r.scores[0] <= 1 for r in out)
     assert score_toxicity(docs.limit(0), learn_toxicity(docs, labels, ["toxic"])).count() == 0
+
+
+def test_words_deep_in_long_runs_count():
+    rng = random.Random(8)
+    # Text made up for the test: random characters, with the telling word after the sixth.
+    for letters, telling in (("".join(map(chr, range(0x4E00, 0x4F00))), "\u9b5a\u9ce5"), ("abcdefghijklmnop", "zuzuzu")):
+        run = lambda n: "".join(rng.choices(letters, k=n))
+        texts = [run(9) + (telling if i % 2 else run(len(telling))) + run(4) for i in range(240)]
+        labels = np.arange(240)[:, None] % 2
+        scores = ToxicityChain.fit(texts[:160], labels[:160], ["told"]).score(texts[160:])
+        assert ((scores > 0.5) == labels[160:]).all()
