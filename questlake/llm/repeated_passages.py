@@ -7,9 +7,10 @@ word, so edges travel in *paths*:
 1. Each edge has an anchor, the smallest hash among its short word groups.  Neighbouring
    edges mostly share it, and equal passages have equal anchors wherever they stand.
    Anchors are counted over all documents; an edge can only repeat if its anchor does.
-2. A run of edges with one repeated anchor is a path without branches.  A join on the
-   path's hash finds each path's first source coordinate (document, word); all its later
-   occurrences are repeats as a whole.
+2. A run of edges with one repeated anchor is a path.  Texts may part within it; step 3
+   finds what such paths share.  A join on the hash of the whole path finds each path's
+   first source coordinate (document, word); all its later occurrences are repeats as a
+   whole.
 3. First occurrences are opened into edges again, and a second join compares each edge's
    coordinate with the smallest one that any path has for it.  This settles the ends of
    passages, where paths differ but share edges.
