@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlake.llm import (byte_pairs, decontamination, language_models, near_duplicates, nearest_vectors,
+from questlake.llm import (byte_pairs, decontamination, hashed_search, language_models, near_duplicates,
                            repeated_passages, sharding, token_files, toxicity, vector_search, web_archive)
 from questlake.session import run_folder
 from questlake.sources.parquet import read_table
@@ -53,7 +53,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approximate_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty vectors most similar to every twentieth one, found through hashes."""
     vectors = read_table(spark, tables_dir, "embeddings")
-    return nearest_vectors.search(vectors.where("vec_id % 20 = 0"), vectors)
+    return hashed_search.search(vectors.where("vec_id % 20 = 0"), vectors)
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from questlake.llm import nearest_vectors
+from questlake.llm import hashed_search
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -22,7 +22,7 @@ def _all_pairs(rows, k):
 def _found(spark, rows, k, odd=()):
     table = spark.createDataFrame([(i, [float(a) for a in v], 0) for i, v in rows] + list(odd), SCHEMA).repartition(5)
     out = {}
-    for r in nearest_vectors.search(table, table, k).orderBy("query_id", "rank").collect():
+    for r in hashed_search.search(table, table, k).orderBy("query_id", "rank").collect():
         own = out.setdefault(r.query_id, [])
         own.append((r.vec_id, r.score))
         assert r.rank == len(own)
@@ -31,7 +31,7 @@ def _found(spark, rows, k, odd=()):
 
 @pytest.mark.parametrize("scaled", [False, True])
 def test_recall_against_all_pairs(spark, monkeypatch, scaled):
-    monkeypatch.setattr(nearest_vectors, "BUCKET", 60)
+    monkeypatch.setattr(hashed_search, "BUCKET", 60)
     rng = np.random.default_rng(3)
     x = rng.standard_normal((1500, 24))
     x /= np.linalg.norm(x, axis=1)[:, None]
