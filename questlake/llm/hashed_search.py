@@ -29,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from questlake.llm.numbering import numbered
 from questlake.session import shared_dir
 from questlake.sources.parquet import stored
 
@@ -182,7 +183,9 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20, id_col: str = "v
     # Of equal vectors, k ids and the query's own are the most that can be asked for.
     ids = (known.withColumn("nth", F.row_number().over(by_id)).where(F.col("nth") <= k + 1)
            .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
-    distinct = stored(ids.withColumn("key", F.monotonically_increasing_id()).withColumn("width", F.size("vector")), "distinct-vectors")
+    # Numbered by their smallest ids, so that the number settles ties.
+    ids = numbered(ids.withColumn("first_id", F.col("ids")[0]), [], ["first_id", "vector"])
+    distinct = stored(ids.select("vector", "ids", F.col("nth").alias("key"), F.size("vector").alias("width")), "distinct-vectors")
     asked = stored(_usable(queries, id_col, vector_col), "queries")
     distinct_asked = stored(asked.select("vector").distinct().withColumn("key", F.monotonically_increasing_id())
                             .withColumn("width", F.size("vector")), "distinct-queries")
@@ -191,11 +194,10 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20, id_col: str = "v
     found = [_search_width(distinct_asked.where(F.col("width") == kind.width), distinct.where(F.col("width") == kind.width), kind, k) for kind in kinds]
     empty = vectors.sparkSession.createDataFrame([], "query long, key long, score double")
     found = functools.reduce(DataFrame.union, found, empty)
-    first_id = distinct.select("key", "ids", F.col("ids")[0].alias("first_id"))
-    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "first_id")
+    by_score = Window.partitionBy("query").orderBy(F.desc("score"), "key")
     # Tables may find the same vector.
-    best = (found.groupBy("query", "key").agg(F.max("score").alias("score")).join(first_id, "key")
-            .withColumn("nth", F.row_number().over(by_score)).where(F.col("nth") <= k + 1))
+    best = (found.groupBy("query", "key").agg(F.max("score").alias("score"))
+            .withColumn("nth", F.row_number().over(by_score)).where(F.col("nth") <= k + 1).join(distinct.select("key", "ids"), "key"))
     of_query = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     best = stored(best.select("query", "score", F.explode("ids").alias("id")).withColumn("nth", F.row_number().over(of_query))
                   .where(F.col("nth") <= k + 1).select("query", "score", "id", "nth"), "nearest")

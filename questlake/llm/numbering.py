@@ -21,7 +21,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
 def numbered(rows: DataFrame, group: list[str], order: list[str]) -> DataFrame:
     """``rows`` with ``nth``, their place in their group from 0 in ascending ``order``, and ``total``, its size.
 
-    Nulls come first, and a null group is a group.  The rows are sorted across all tasks and
+    Nulls come first, and a null group is a group; without ``group``, all rows are one.  The rows are sorted across all tasks and
     stored with their place in the whole; a table of one row for each group and task tells
     where each group begins.  So a group is never gathered in one task.  Rows equal in
     ``group`` and ``order`` are numbered in any order.
