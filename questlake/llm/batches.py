@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
 PIECE_BYTES = 2 << 20
 
@@ -35,8 +36,13 @@ def pieces(batch: pa.RecordBatch, column: str, most: int = PIECE_BYTES) -> Itera
         start = stop
 
 
+def with_row(rows: DataFrame, more: str) -> StructType:
+    """Columns ``row``, a struct of all columns of ``rows`` whatever their names, and ``more``, given as text."""
+    return StructType([StructField("row", rows.schema), *StructType.fromDDL(more).fields])
+
+
 def map_pieces(rows: DataFrame, column: str, function: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-               schema: str, most: int = PIECE_BYTES) -> DataFrame:
+               schema: str | StructType, most: int = PIECE_BYTES) -> DataFrame:
     """Apply ``function`` to every piece of ``rows``; it returns a batch of ``schema`` or None."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlake.llm.batches import map_pieces
+from questlake.llm.batches import map_pieces, with_row
 
 #: Encoded text pieces that a Python worker remembers; beyond it, it starts afresh.
 REMEMBERED = 400_000
@@ -303,5 +303,5 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, text_col: str = "text
         return pa.record_batch([piece.column("row"), pa.ListArray.from_arrays(pa.array(ends), ids)], ["row", "ids"])
 
     out = map_pieces(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), "text", run,
-                     f"row {docs.schema.simpleString()}, ids array<int>")
+                     with_row(docs, "ids array<int>"))
     return out.select("row.*", F.col("ids").alias(ids_col))

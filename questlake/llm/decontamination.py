@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlake.llm.batches import Words, as_bytes, map_pieces
+from questlake.llm.batches import Words, as_bytes, map_pieces, with_row
 from questlake.llm.fm_index import FMIndex
 
 #: Benchmark text that executors hold at a time, in bytes. A larger benchmark is searched
@@ -118,7 +118,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, text_col: str = "te
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = int(total) // BLOCK_BYTES + 1
-    state = f"row {docs.schema.simpleString()}, text string, {_STATE}"
+    state = with_row(docs, f"text string, {_STATE}")
     names = ["row", "text", "n_words", "spans", "items"]
     found = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")).selectExpr(
         "row", "text", "0L AS n_words", "CAST(array() AS array<struct<start:int,stop:int>>) AS spans",

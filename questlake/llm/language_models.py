@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import sys
 import uuid
 from dataclasses import dataclass, field
 
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from questlake.llm.batches import map_pieces, mix
 
@@ -33,7 +35,9 @@ REMEMBERED = 400_000
 #: What is not learned: such a text, or any text if no language was learned.
 UNKNOWN = "und"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+#: Numerals that are neither letters nor decimal digits, such as fractions and superscripts.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+_LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 #: Calibration classes by the lead over the runner-up, in bits for the whole text, on a log scale.
 _CLASSES = 40
 
@@ -197,7 +201,7 @@ def learn(docs: DataFrame, calibration: DataFrame, text_col: str = "text", lang_
     """Models of every language in ``docs``, calibrated on other labelled documents."""
     models = LanguageModels.from_counts(count_groups(docs, text_col, lang_col))
     known = calibration.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    seen = (_scored(known.select(F.col(lang_col).alias("row"), F.col(text_col).alias("text")), models, "string")
+    seen = (_scored(known.select(F.col(lang_col).alias("row"), F.col(text_col).alias("text")), models)
             .where("lead >= 0").groupBy("lead").agg(F.count("*").alias("n"), F.sum((F.col("row") == F.col("lang")).cast("int")).alias("right")))
     total, right = np.full((2, _CLASSES), [[2.0], [1.0]])
     for lead, n, own in seen.collect():
@@ -214,7 +218,7 @@ def learn(docs: DataFrame, calibration: DataFrame, text_col: str = "text", lang_
     return models
 
 
-def _scored(rows: DataFrame, models: LanguageModels, row_type: str) -> DataFrame:
+def _scored(rows: DataFrame, models: LanguageModels) -> DataFrame:
     """(row, lang, lead) for rows (row, text)."""
     shared = rows.sparkSession.sparkContext.broadcast(models)
     key = uuid.uuid4().hex
@@ -223,7 +227,7 @@ def _scored(rows: DataFrame, models: LanguageModels, row_type: str) -> DataFrame
         langs, leads = _scorer(key, shared).predict([t or "" for t in piece.column("text").to_pylist()])
         return pa.record_batch([piece.column("row"), pa.array(langs, pa.string()), pa.array(leads, pa.int32())], ["row", "lang", "lead"])
 
-    return map_pieces(rows, "text", run, f"row {row_type}, lang string, lead int")
+    return map_pieces(rows, "text", run, StructType([rows.schema["row"], *StructType.fromDDL("lang string, lead int").fields]))
 
 
 def identify(docs: DataFrame, models: LanguageModels, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
@@ -235,7 +239,7 @@ def identify(docs: DataFrame, models: LanguageModels, least_score: float = 0.5,
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     chances = F.array(*[F.lit(float(x)) for x in models.right])
     score = F.when(F.col("lead") < 0, 0.0).otherwise(F.get(chances, F.col("lead")))
-    return (_scored(rows, models, docs.schema.simpleString())
+    return (_scored(rows, models)
             .select("row", F.col("lang").alias("lang_pred"), score.alias("score"))
             .withColumn("accepted", (F.col("score") >= least_score) & (F.col("lang_pred") != UNKNOWN)))
 

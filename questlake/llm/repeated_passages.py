@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from questlake.llm.batches import (NOT_SPACE, Words, as_bytes, map_pieces, mix, window_hashes)
+from questlake.llm.batches import (NOT_SPACE, Words, as_bytes, map_pieces, mix, window_hashes, with_row)
 from questlake.session import shared_dir
 from questlake.sources.parquet import stored
 
@@ -227,7 +227,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
             yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
     joined = _with_spans(docs, id_col, text_col, window)
-    out = joined.mapInArrow(cut, f"row {docs.schema.simpleString()}, text string")
+    out = joined.mapInArrow(cut, with_row(docs, "text string"))
     return out.select(*[F.col("text" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns])
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from questlake.llm.batches import map_pieces
+from questlake.llm.batches import map_pieces, with_row
 
 #: The models are fitted on at most this many labelled texts, chosen by hash.
 TRAINING_ROWS = 8000
@@ -81,7 +81,9 @@ class ToxicityChain:
 
     @classmethod
     def fit(cls, texts: list[str], labels: np.ndarray, categories: list[str]) -> ToxicityChain:
-        """``labels`` has a column of 0 and 1 per category."""
+        """``labels`` has a column of 0 and 1 per category.  Without texts, all probabilities are next to 0."""
+        if not texts:
+            return cls(categories, {}, np.zeros((0, len(categories))), [np.array([-np.inf] + [0.0] * k) for k in range(len(categories))])
         place: dict[str, int] = {}
         found = [np.array([place.setdefault(w, len(place)) for w in set(_stems(t))], np.int32) for t in texts]
         row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(own) for own in found])
@@ -131,14 +133,16 @@ class ToxicityChain:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], id_col: str = "doc_id", text_col: str = "text") -> ToxicityChain:
     """Fit the chain on labelled documents; ``labels`` has ``id_col`` and a 0/1 column per category.
 
-    Rows with a null among text and labels are left out, and each text is used once.
+    Rows with a null among text and labels are left out, and each text is used once.  A category
+    applies to a document if any of its label rows says so.  If no document is labelled, nothing
+    is learned, and the chain finds every text next to impossible in all categories.
     """
-    known = labels.select(F.col(id_col).alias("id"), *[F.col(c).cast("double").alias(f"label{i}") for i, c in enumerate(categories)]).dropna()
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(2 * TRAINING_ROWS)
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL").join(chosen, "id")
-            .withColumn("key", F.xxhash64("text")).orderBy("key").limit(TRAINING_ROWS).toArrow())
-    _, first = np.unique(rows.column("key").to_numpy(), return_index=True)
-    rows = rows.take(pa.array(first))
+    marks = [F.max(F.col(c).cast("double")).alias(f"label{i}") for i, c in enumerate(categories)]
+    known = labels.dropna(subset=[id_col, *categories]).groupBy(F.col(id_col).alias("id")).agg(*marks)
+    # Only ids and hashes are sorted; the texts of the chosen rows follow.
+    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
+    chosen = texts.select("id", "key").join(known, "id").dropDuplicates(["key"]).orderBy("key").limit(TRAINING_ROWS)
+    rows = texts.join(F.broadcast(chosen), ["id", "key"]).dropDuplicates(["key"]).orderBy("key").toArrow()
     marks = np.column_stack([rows.column(f"label{i}").to_numpy() for i in range(len(categories))])
     return ToxicityChain.fit(rows.column("text").to_pylist(), (marks > 0).astype(float), categories)
 
@@ -155,4 +159,4 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, text_col: str = "text"
         return pa.record_batch([piece.column("row"), pa.array(scores.tolist(), pa.list_(pa.float64()))], ["row", "scores"])
 
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    return map_pieces(rows, "text", run, f"row {docs.schema.simpleString()}, scores array<double>")
+    return map_pieces(rows, "text", run, with_row(docs, "scores array<double>"))

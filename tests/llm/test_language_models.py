@@ -42,7 +42,7 @@ def test_held_out_accuracy(spark):
 
 
 def test_texts_without_letters_and_empty_tables(spark):
-    docs = spark.createDataFrame([(None, None, "a"), (1, "12 ... \n", "b"), (2, "", None), (3, "le x", "fr")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(None, None, "a"), (1, "12 ... \n", "b"), (2, "½ ² Ⅷ", None), (3, "le x", "fr")], "doc_id long, text string, lang string")
     out = held_out_predictions(docs).collect()
     assert {r.doc_id: (r.lang_pred, r.score) for r in out if r.doc_id != 3} == {None: ("und", 0), 1: ("und", 0), 2: ("und", 0)}
     assert held_out_predictions(docs.limit(0)).count() == 0

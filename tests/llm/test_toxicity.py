@@ -4,7 +4,9 @@ import os
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from questlake.llm import toxicity
 from questlake.llm.toxicity import ToxicityChain, learn_toxicity, score_toxicity
 
 
@@ -37,6 +39,7 @@ def test_nulls_and_empty_tables(spark):
     for own in (labels, labels.limit(0)):
         out = score_toxicity(docs, learn_toxicity(docs, own, ["toxic"])).collect()
         assert len(out) == 3 and all(0 <= r.scores[0] <= 1 for r in out)
+    assert all(r.scores[0] < 0.01 for r in out)  # nothing was learned, so nothing is rejected
     assert score_toxicity(docs.limit(0), learn_toxicity(docs, labels, ["toxic"])).count() == 0
 
 
@@ -49,3 +52,12 @@ def test_words_deep_in_long_runs_count():
         labels = np.arange(240)[:, None] % 2
         scores = ToxicityChain.fit(texts[:160], labels[:160], ["told"]).score(texts[160:])
         assert ((scores > 0.5) == labels[160:]).all()
+
+
+def test_many_labels_of_other_documents_do_not_matter(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 100)
+    docs = spark.createDataFrame([(i, "vile words" if i % 2 else "kind words") for i in range(60)], "doc_id long, text string")
+    docs = docs.withColumn("text", F.concat_ws(" ", "text", F.col("doc_id").cast("string")))
+    labels = spark.range(40_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
+    scored = score_toxicity(docs, learn_toxicity(docs, labels, ["toxic"])).collect()
+    assert all((r.scores[0] > 0.5) == r.row.doc_id % 2 for r in scored)
