@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from questlake.operators import cleaning, reports, versions
-from questlake.schemas import GAME_FIELDS
-from questlake.sources import landing
+from questlake.schemas import GAME_FIELDS, SESSION_FIELDS
+from questlake.sources import landing, record_files
 from questlake.sources.tables import TableStore
 
 GAMES, SESSIONS = "games_info", "players_activity"
@@ -39,6 +39,24 @@ def refresh_bronze(store: TableStore, files: DataFrame) -> DataFrame:
     return store.overwrite("bronze", SESSIONS, sessions)
 
 
+def load_landing_folder(store: TableStore, root: str) -> DataFrame:
+    """Replace bronze games_info and players_activity by what a landing folder holds; returns games_info.
+
+    Reads ``Games/*/*.json`` and ``Players/*/*.json`` below ``root``, files of any size.  If either
+    pattern matches no file, that is an error, and both tables keep their contents.
+    """
+    games = record_files.parse_landing_folder(store.spark, root, f"{landing.GAMES_PREFIX}*/*.json", GAME_FIELDS).drop("path")
+    sessions = record_files.parse_landing_folder(store.spark, root, f"{landing.PLAYERS_PREFIX}*/*.json", landing.SESSION_RECORD_FIELDS).drop("path")
+    store.publish(store.write("bronze", GAMES, games), store.write("bronze", SESSIONS, sessions))
+    return store.read("bronze", GAMES)
+
+
+def refresh_bronze_with_new_fields(store: TableStore, files: DataFrame) -> DataFrame:
+    """Replace bronze players_activity, keeping fields outside the documented ones in ``new_fields``."""
+    latest = landing.latest_landings(files.filter(F.col("path").startswith(landing.PLAYERS_PREFIX)))
+    return store.overwrite("bronze", SESSIONS, landing.parse_records(latest, SESSION_FIELDS, keep=(), new_fields="new_fields"))
+
+
 def load_bronze_tables(store: TableStore, games: DataFrame, sessions: DataFrame) -> DataFrame:
     """Store already-landed rows as bronze, keeping only each file's latest version."""
     store.overwrite("bronze", GAMES, versions.latest_file_versions(games))
@@ -60,13 +78,13 @@ def refresh_silver(store: TableStore) -> DataFrame:
 
 
 def refresh_gold(store: TableStore) -> DataFrame:
-    """Gold entry point: write the three reports from silver; returns games_genre_metrics."""
+    """Gold entry point: write the three reports from silver and publish them together; returns games_genre_metrics."""
     sessions = store.read("silver", SESSIONS)
     games = store.read("silver", GAMES)
-    store.overwrite("gold", "session_metrics", reports.session_metrics(sessions))
-    genre = store.overwrite("gold", "games_genre_metrics", reports.game_genre_metrics(sessions, games))
-    store.overwrite("gold", "player_level_metrics", reports.player_level_metrics(sessions))
-    return genre
+    store.publish(store.write("gold", "session_metrics", reports.session_metrics(sessions)),
+                  store.write("gold", "games_genre_metrics", reports.game_genre_metrics(sessions, games)),
+                  store.write("gold", "player_level_metrics", reports.player_level_metrics(sessions)))
+    return store.read("gold", "games_genre_metrics")
 
 
 def refresh_lakehouse(store: TableStore, files: DataFrame) -> DataFrame:
@@ -80,16 +98,19 @@ def with_session_day(silver: DataFrame) -> DataFrame:
     return silver.withColumn("session_day", F.to_date("StartTime"))
 
 
-def overwrite_session_days(table, current_rows: DataFrame, changed_rows: DataFrame) -> None:
-    """Rewrite only the session days touched by ``changed_rows`` in a day-partitioned silver table.
+def overwrite_session_days(store: TableStore, current_rows: DataFrame, changed_rows: DataFrame,
+                           name: str = "players_activity_by_day") -> DataFrame:
+    """Rewrite only the session days touched by ``changed_rows`` in a silver table with a part for each day.
 
-    ``current_rows`` are all current landed session rows; the touched days
-    are the UTC days (of the parsed start) of ``changed_rows``.  Those days
-    are rebuilt from every current row of the day; other days keep their
-    files.  ``table`` is a :class:`questlake.sources.tables.PartitionedTable`.
+    ``current_rows`` are all current landed session rows; the touched days are the UTC days (of
+    the parsed start) of ``changed_rows``, which include rows that no longer count.  These days
+    are rebuilt from every current row, and one that has lost all its rows disappears; other
+    days keep their files.  A busy day is dealt out to several tasks.
     """
     silver = with_session_day(cleaning.clean_activities(current_rows))
-    touched = with_session_day(cleaning.clean_activities(changed_rows)).select("session_day").distinct()
-    rebuild = silver.join(touched, silver["session_day"].eqNullSafe(touched["session_day"]),
-                          "left_semi")
-    table.overwrite_partitions(rebuild)
+    days = [r.session_day for r in with_session_day(cleaning.parse_session_times(changed_rows)).select("session_day").distinct().collect()]
+    touched = F.col("session_day").isin([d for d in days if d is not None])
+    if None in days:
+        touched = touched | F.col("session_day").isNull()
+    rebuilt = silver.where(F.coalesce(touched, F.lit(False))).hint("rebalance", "session_day")
+    return store.overwrite("silver", name, rebuilt, part_by="session_day", replaced=days)

@@ -7,6 +7,7 @@ any Hadoop-compatible filesystem (HDFS, object stores, local disk).
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -27,15 +28,39 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The text of one small file."""
-    return spark.read.text(path, wholetext=True).first().value
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small file, replacing it if it exists."""
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small new file.  It appears complete or not at all, as it is renamed only when written."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    unfinished = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
     out.write(bytearray(text.encode()))
     out.close()
+    if not fs.rename(unfinished, p):
+        raise OSError(f"could not write {path}")
+
+
+def names(spark: SparkSession, path: str, hidden: tuple[str, ...] = ("_", ".")) -> list[str]:
+    """Names of the files and folders in a folder but for those that begin like ``hidden``; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(n for n in (st.getPath().getName() for st in fs.listStatus(p)) if not n.startswith(hidden))
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path with wildcards."""
+    fs, p = _fs(spark, pattern)
+    return bool(fs.globStatus(p))
 
 
 def delete_tree(spark: SparkSession, path: str) -> bool:

@@ -1,33 +1,82 @@
-"""Layered lakehouse tables: safe full overwrites, reads by name, SQL catalog.
-
-Each layer (bronze, silver, gold) is a catalog database.  A table is an
-external Parquet table whose location is one immutable run folder
-``<root>/<layer>/<table>/<run>``.  An overwrite writes a new run folder and
-only after the write has committed points the catalog entry at it, so a
-failed write leaves the previous contents readable and readers see either
-the old or the new contents, never a mix.  Column changes are rejected
-before anything is written.  A small file beside the run folders names the
-current one, so a table outlives a catalog that is lost with its session.
+"""Layered lakehouse tables: versioned full and partial overwrites, reads by name, SQL catalog.
+
+Each write of a table puts its files into a new run folder
+``<root>/<layer>/<table>/<run>`` and then adds one small file to the table's
+version log, ``<root>/<layer>/<table>/_versions``.  The log alone decides what
+a table holds: a write that fails or stops leaves no trace in it, so readers
+see either the old or the new contents, and tables outlive a catalog that is
+lost with its session.  Folders are never changed once written, so every
+version stays readable, and going back to one copies nothing.
+
+A table may consist of parts, one folder for each value of a column.  A write
+can then replace some parts and take over the others as they are.
+
+Several tables can be published together: their entries in the logs count
+only once a file that they all name exists.
+
+Column changes are rejected before anything is written.  One writer at a time
+is assumed for each table.  Layers are also catalog databases, where the
+current version of each table can be queried by SQL.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 import uuid
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from questlake.sources import fs
 
 LAYERS = ("bronze", "silver", "gold")
 
+#: Column that names a row's part in folders and in the catalog.
+PART = "_part"
+
 
 class SchemaChangeError(ValueError):
     """An overwrite would add, drop or retype a column of an existing table."""
 
 
+class UnknownVersionError(LookupError):
+    """The table has no such version, or it was given up."""
+
+
+@dataclass(frozen=True)
+class Version:
+    """An entry of a table's version log.
+
+    ``parts`` gives the folder of each part (of the whole table: the part ``""``).  Versions
+    below ``oldest`` were given up.  The version counts only if the file ``together`` exists, if named.
+    """
+
+    number: int
+    written_at: str
+    parts: dict[str, str]
+    columns: dict
+    oldest: int = 1
+    together: str | None = None
+
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(self.columns)
+
+
+@dataclass(frozen=True)
+class Written:
+    """A finished write that isn't published yet."""
+
+    layer: str
+    name: str
+    parts: dict[str, str]
+    schema: StructType
+
+
 class TableStore:
     """Tables of the three layers under one root folder.
 
@@ -55,131 +104,176 @@ class TableStore:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database(layer)} "
                            f"LOCATION '{self.root}/{layer}'")
 
+    # --- versions --------------------------------------------------------------
+
+    def _log(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/{name.lower()}/_versions"
+
+    def _entries(self, layer: str, name: str):
+        """Entries of the version log that count, latest first."""
+        log = self._log(layer, name)
+        for entry in reversed(fs.names(self.spark, log)):
+            version = Version(**json.loads(fs.read_text(self.spark, f"{log}/{entry}")))
+            if version.together is None or fs.exists(self.spark, version.together):
+                yield version
+
+    def current(self, layer: str, name: str) -> Version | None:
+        """The latest version, or None if the table was never written."""
+        return next(self._entries(layer, name), None)
+
     def exists(self, layer: str, name: str) -> bool:
-        """Whether the table was ever written; makes it known to a catalog that has lost it."""
-        table = self.qualified(layer, name)
-        if self.spark.catalog.tableExists(table):
-            return True
-        if not fs.exists(self.spark, self._pointer(layer, name)):
-            return False
-        current = json.loads(fs.read_text(self.spark, self._pointer(layer, name)))
-        self.create_databases([layer])
-        self._point_to(table, current["path"], StructType.fromJson(current["schema"]), current["partition_by"])
-        return True
-
-    def _pointer(self, layer: str, name: str) -> str:
-        """The file that names a table's current run folder, whatever the catalog remembers."""
-        return f"{self.root}/{layer}/{name.lower()}/current.json"
-
-    def read(self, layer: str, name: str) -> DataFrame:
-        """Current contents of a table by layer and name (any letter case)."""
-        self.exists(layer, name)
-        return self.spark.table(self.qualified(layer, name))
-
-    def overwrite(self, layer: str, name: str, df: DataFrame,
-                  partition_by: list[str] | None = None) -> DataFrame:
-        """Create or fully replace a table; returns the table as now stored."""
-        self.create_databases([layer])
-        table = self.qualified(layer, name)
-        if self.exists(layer, name):
-            old = self.spark.table(table).schema
-            if [(f.name, f.dataType) for f in old] != [(f.name, f.dataType) for f in df.schema]:
-                raise SchemaChangeError(f"{table}: columns would change from "
-                                        f"{old.simpleString()} to {df.schema.simpleString()}")
-        path = self._new_run_path(layer, name)
-        writer = df.write.format(self.fmt).mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        self.created.append(path)
-        self._switch(layer, name, path, df.schema, partition_by)
-        return self.spark.table(table)
-
-    def _new_run_path(self, layer: str, name: str) -> str:
-        run = f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-        return f"{self.root}/{layer}/{name.lower()}/{run}"
-
-    def location(self, layer: str, name: str) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, name)}").collect()
-        for r in rows:
-            if r["col_name"] == "Location":
-                return r["data_type"]
-        raise KeyError(name)
-
-    def _switch(self, layer: str, name: str, path: str, schema: StructType, partition_by) -> None:
-        """Make a finished run folder the table's current one."""
-        fs.write_text(self.spark, self._pointer(layer, name), json.dumps(
-            {"path": path, "schema": schema.jsonValue(), "partition_by": partition_by}))
-        self._point_to(self.qualified(layer, name), path, schema, partition_by)
-
-    def _point_to(self, table: str, path: str, schema: StructType, partition_by) -> None:
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            if partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {table}")
-            self.spark.catalog.refreshTable(table)
+        return self.current(layer, name) is not None
+
+    def versions(self, layer: str, name: str) -> list[Version]:
+        """All readable versions with their write times (UTC), in order."""
+        entries = list(self._entries(layer, name))
+        return [v for v in reversed(entries) if v.number >= entries[0].oldest]
+
+    def _rows(self, version: Version) -> DataFrame:
+        schema = version.schema
+        if not version.parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.format(self.fmt).schema(schema).load(list(version.parts.values()))
+
+    def read(self, layer: str, name: str, version: int | None = None, parts: list[str] | None = None) -> DataFrame:
+        """A table by layer and name (any letter case): as it is, or as a version left it.
+
+        ``parts`` limits reading to the folders of these parts.
+        """
+        if version is None:
+            found = self.current(layer, name)
         else:
-            parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-            self.spark.sql(f"CREATE TABLE {table} ({cols}) USING {self.fmt}{parts} LOCATION '{path}'")
-            if partition_by:
-                self.spark.sql(f"MSCK REPAIR TABLE {table}")
+            found = next((v for v in self.versions(layer, name) if v.number == version), None)
+        if found is None:
+            raise UnknownVersionError(f"{layer}.{name}: " + ("no such table" if version is None else f"no version {version}"))
+        if parts is not None:
+            found = Version(**asdict(found) | {"parts": {p: path for p, path in found.parts.items() if p in set(parts)}})
+        return self._rows(found)
 
-    def table_counts(self, layers=LAYERS) -> DataFrame:
-        """One row per table of the layers: database (layer), table name and row count, via SQL."""
-        parts = []
-        for layer in layers:
-            db = self.database(layer)
-            if not self.spark.catalog.databaseExists(db):
-                continue
-            for t in self.spark.catalog.listTables(db):
-                parts.append(f"SELECT '{layer}' AS database, '{t.name.lower()}' AS table_name, "
-                             f"count(*) AS row_count FROM {db}.{t.name}")
-        return self.spark.sql(" UNION ALL ".join(parts))
+    # --- writes ----------------------------------------------------------------
 
-    def compact(self, layer: str, name: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
-        """Rewrite a table into files near ``target_bytes`` without changing its rows.
+    def write(self, layer: str, name: str, df: DataFrame, part_by: str | None = None, replaced: list | None = None) -> Written:
+        """Write the rows of a table's next version, without publishing it.
 
-        The new files are written to a new run folder and the catalog is
-        switched after they commit, so readers see the old or the new files.
-        The previous folder is removed afterwards only if this store created
-        it in the same run.
+        With ``part_by``, a column of dates or whole numbers, each of its values is a part of its own.
+        ``replaced`` lists the values whose parts the rows of ``df`` replace; a part that gets no
+        rows disappears, and all others stay as they are.  Without it, all parts are replaced.
         """
-        old_path = self.location(layer, name)
-        files = fs.list_files(self.spark, old_path)
-        total = sum(size for _, size in files)
-        n = max(1, -(-total // target_bytes))
-        df = self.read(layer, name)
-        path = self._new_run_path(layer, name)
-        df.repartition(n).write.format(self.fmt).mode("errorifexists").save(path)
+        old = self.current(layer, name)
+        if old and [(f.name, f.dataType) for f in old.schema] != [(f.name, f.dataType) for f in df.schema]:
+            raise SchemaChangeError(f"{layer}.{name}: columns would change from "
+                                    f"{old.schema.simpleString()} to {df.schema.simpleString()}")
+        path = f"{self.root}/{layer}/{name.lower()}/run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         self.created.append(path)
-        self._switch(layer, name, path, df.schema, None)
-        if any(old_path.rstrip("/").endswith(p.split(":", 1)[-1].rstrip("/")) for p in self.created[:-1]):
-            fs.delete_tree(self.spark, old_path)
+        if part_by is None:
+            df.write.format(self.fmt).mode("errorifexists").save(path)
+            return Written(layer, name, {"": path}, df.schema)
+        named = df.withColumn(PART, F.coalesce(F.col(part_by).cast("string"), F.lit("null")))
+        named.write.format(self.fmt).mode("errorifexists").partitionBy(PART).save(path)
+        parts = {folder.removeprefix(f"{PART}="): f"{path}/{folder}" for folder in fs.names(self.spark, path, hidden=(".", "_SUCCESS"))}
+        if old and replaced is not None:
+            gone = {"null" if v is None else str(v) for v in replaced}
+            parts = {p: at for p, at in old.parts.items() if p not in gone} | parts
+        return Written(layer, name, parts, df.schema)
+
+    def written_rows(self, written: Written, values: list) -> DataFrame:
+        """Rows of a write that needn't be published yet, of the parts of these values only."""
+        names = {"null" if v is None else str(v) for v in values}
+        paths = [path for part, path in written.parts.items() if part in names]
+        return self.spark.read.format(self.fmt).schema(written.schema).load(paths) if paths else self.spark.createDataFrame([], written.schema)
+
+    def publish(self, *written: Written, oldest: int | None = None) -> None:
+        """Make finished writes the current versions of their tables, all in one step."""
+        together = f"{self.root}/_published/{uuid.uuid4().hex}" if len(written) > 1 else None
+        for w in written:
+            entries = fs.names(self.spark, self._log(w.layer, w.name))
+            number = int(entries[-1].removesuffix(".json")) + 1 if entries else 1
+            old = self.current(w.layer, w.name)
+            version = Version(number, dt.datetime.now(dt.timezone.utc).isoformat(), w.parts, w.schema.jsonValue(),
+                              number if oldest == -1 else old.oldest if old else 1, together)
+            fs.write_new_text(self.spark, f"{self._log(w.layer, w.name)}/{number:09d}.json", json.dumps(asdict(version)))
+        if together:
+            fs.write_new_text(self.spark, together, "")
+        for w in written:
+            self._register(w)
+
+    def overwrite(self, layer: str, name: str, df: DataFrame, part_by: str | None = None, replaced: list | None = None) -> DataFrame:
+        """Create or fully replace a table, or some of its parts; returns the table as now stored."""
+        self.publish(self.write(layer, name, df, part_by, replaced))
         return self.read(layer, name)
 
+    def restore(self, layer: str, name: str, version: int) -> DataFrame:
+        """Make an earlier version current again, as a new version that shares its files."""
+        self.read(layer, name, version)
+        old = next(v for v in self.versions(layer, name) if v.number == version)
+        self.publish(Written(layer, name, old.parts, old.schema))
+        return self.read(layer, name)
 
-class PartitionedTable:
-    """A Parquet table at a fixed path whose partitions are rewritten individually.
+    def replace_for_good(self, layer: str, name: str, df: DataFrame) -> list[str]:
+        """Replace a table and give up all its earlier versions.
 
-    ``overwrite_partitions`` uses Spark's dynamic partition overwrite: only
-    the partitions present in the written DataFrame are replaced, all other
-    partitions keep their files.  Spark stages the new files and swaps the
-    touched partitions at job commit.
-    """
+        Run folders that this store wrote are removed.  Returns the folders of older runs, which
+        hold earlier versions still and are to be removed by whoever is in charge of them.
+        """
+        self.publish(self.write(layer, name, df), oldest=-1)
+        return self.give_up_unused(layer, name)
+
+    def give_up_unused(self, layer: str, name: str) -> list[str]:
+        """Remove this store's run folders that no readable version uses; returns the unused ones of other runs."""
+        used = {path for v in self.versions(layer, name) for path in v.parts.values()}
+        folder, left = f"{self.root}/{layer}/{name.lower()}", []
+        for run in fs.names(self.spark, folder):
+            path = f"{folder}/{run}"
+            if any(u == path or u.startswith(path + "/") for u in used):
+                continue
+            if path in self.created:
+                fs.delete_tree(self.spark, path)
+            else:
+                left.append(path)
+        return left
 
-    def __init__(self, spark: SparkSession, path: str, partition_col: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.partition_col = partition_col
+    def compact(self, layer: str, name: str, target_bytes: int = 128 * 1024 * 1024) -> DataFrame:
+        """Rewrite a table into files near ``target_bytes`` without changing its rows.
+
+        The result is a new version; readers of the small files can finish.
+        """
+        total = sum(size for path in self.current(layer, name).parts.values() for _, size in fs.list_files(self.spark, path))
+        return self.overwrite(layer, name, self.read(layer, name).repartition(max(1, -(-total // target_bytes))))
 
-    def exists(self) -> bool:
-        return fs.exists(self.spark, self.path)
+    # --- SQL catalog -------------------------------------------------------------
 
-    def overwrite_partitions(self, df: DataFrame) -> None:
-        (df.repartition(self.partition_col).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_col).parquet(self.path))
+    def _register(self, written: Written) -> None:
+        """Point the catalog's table to the folders of its current version."""
+        self.create_databases([written.layer])
+        table, whole = self.qualified(written.layer, written.name), written.parts.get("")
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in written.schema)
+        if self.spark.catalog.tableExists(table):
+            if whole and self.spark.table(table).schema == written.schema:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{whole}'")
+                self.spark.catalog.refreshTable(table)
+                return
+            self.spark.sql(f"DROP TABLE {table}")  # an external table: only its entry goes
+        if whole:
+            self.spark.sql(f"CREATE TABLE {table} ({cols}) USING {self.fmt} LOCATION '{whole}'")
+            return
+        self.spark.sql(f"CREATE TABLE {table} ({cols}, `{PART}` string) USING {self.fmt} PARTITIONED BY (`{PART}`) "
+                       f"LOCATION '{self.root}/{written.layer}/{written.name.lower()}/_parts'")
+        if written.parts:
+            self.spark.sql(f"ALTER TABLE {table} ADD " + " ".join(f"PARTITION (`{PART}`='{p}') LOCATION '{path}'" for p, path in written.parts.items()))
+
+    def register(self, layer: str, name: str) -> None:
+        """Make a table known to a catalog that has lost it."""
+        current = self.current(layer, name)
+        self._register(Written(layer, name, current.parts, current.schema))
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def table_counts(self, layers=LAYERS) -> DataFrame:
+        """One row per table of the layers: database (layer), table name and row count, via SQL."""
+        parts = []
+        for layer in layers:
+            db = self.database(layer)
+            if not self.spark.catalog.databaseExists(db):
+                continue
+            for t in self.spark.catalog.listTables(db):
+                parts.append(f"SELECT '{layer}' AS database, '{t.name.lower()}' AS table_name, "
+                             f"count(*) AS row_count FROM {db}.{t.name}")
+        return self.spark.sql(" UNION ALL ".join(parts))
