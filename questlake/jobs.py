@@ -21,6 +21,7 @@ from questlake.operators import (
     models,
     quality,
     rankings,
+    recommendations,
     reports,
     sampling,
     sequences,
@@ -331,6 +332,10 @@ def player_similarity_minhash(spark: SparkSession, tables_dir: str) -> DataFrame
     return graph.player_similarity_minhash(latest_sessions(spark, tables_dir))
 
 
+def next_game_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommendations.next_games(_sessions(spark, tables_dir), _games(spark, tables_dir))
+
+
 def xp_rate_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.xp_rate_regression(sessions_parsed(spark, tables_dir))
 
@@ -384,8 +389,12 @@ def bronze_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layers.refresh_bronze(new_store(spark, "bronze"), _landing(spark, tables_dir))
 
 
-def _silver_store(spark: SparkSession, tables_dir: str) -> TableStore:
-    store = new_store(spark, "silver")
+def bronze_keep_new_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.refresh_bronze_with_new_fields(new_store(spark, "new-fields"), _landing(spark, tables_dir))
+
+
+def _silver_store(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> TableStore:
+    store = store or new_store(spark, "silver")
     layers.load_bronze_tables(store, _games(spark, tables_dir), _sessions(spark, tables_dir))
     return store
 
@@ -405,7 +414,8 @@ def lakehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sql_over_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = _silver_store(spark, tables_dir)
+    """Fill the databases bronze, silver and gold, and count the rows of their tables by SQL."""
+    store = _silver_store(spark, tables_dir, TableStore(spark, run_folder(spark, "layers")))
     layers.refresh_silver(store)
     layers.refresh_gold(store)
     return store.table_counts()

@@ -8,6 +8,9 @@ restarts; stateful aggregation keeps its state in the same checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -142,3 +145,49 @@ def write_deduplicated(stream: DataFrame, table_path: str, checkpoint: str, dela
     q = (dedup_sessions(stream, delay).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).start(table_path))
     return _run(q, until_done)
+
+
+_ALERT = "SessionID string, PlayerID string, GameID string, opened_at timestamp, alert_at timestamp"
+#: What is kept of a session: its first landing (microseconds), that row's file, player and game, and whether its fate is settled.
+_OPEN = "opened long, file string, player string, game string, settled boolean"
+
+
+def stale_open_sessions(stream: DataFrame, after: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """An alert for each session that is still open (no EndTime) so long ``after`` it first landed.
+
+    The stream must come in landing order.  Landing time is the clock: an alert is raised once a
+    row has landed after it is due, whichever session that row belongs to.  A few values are kept
+    for every session, closed ones too, as any may land again; use a state store on disk
+    (``spark.sql.streaming.stateStore.providerClass``) where they don't fit into memory.
+    """
+    wait = after // dt.timedelta(microseconds=1)
+
+    def watch(key, batches, state):
+        opened, file, player, game, settled = state.get if state.exists else (None, None, None, None, False)
+        alert = state.hasTimedOut
+        if not alert and not settled:
+            rows = [r for batch in batches for r in batch.itertuples(index=False)]
+            first = min(rows, key=lambda r: (r.landed, r.file))
+            if opened is None or (first.landed, first.file) < (opened, file):
+                opened, file, player, game = int(first.landed), first.file, first.PlayerID, first.GameID
+            closed = min((r.landed for r in rows if r.ended), default=None)
+            alert, settled = closed is not None and closed > opened + wait, closed is not None
+        state.update((opened, file, player, game, bool(alert or settled)))
+        if alert:
+            times = pd.to_datetime([opened, opened + wait], unit="us", utc=True)
+            yield pd.DataFrame({"SessionID": [key[0]], "PlayerID": [player], "GameID": [game], "opened_at": times[:1], "alert_at": times[1:]})
+        elif not settled:
+            # The clock lags by a millisecond, so that rows of the latest moment aren't late.
+            state.setTimeoutTimestamp((opened + wait) // 1000 - 1)
+
+    rows = stream.withWatermark("_landed_at", "1 millisecond").select(
+        "SessionID", "PlayerID", "GameID", F.unix_micros("_landed_at").alias("landed"), F.col("_file").alias("file"),
+        F.col("EndTime").isNotNull().alias("ended"), "_landed_at")
+    return rows.groupBy("SessionID").applyInPandasWithState(watch, _ALERT, _OPEN, "append", "EventTimeTimeout")
+
+
+def write_stale_open_sessions(stream: DataFrame, table_path: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
+    """Append the alerts of :func:`stale_open_sessions` to a table, each exactly once."""
+    q = (stale_open_sessions(stream).writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", checkpoint).start(table_path))
+    return _run(q, until_done)
