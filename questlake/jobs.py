@@ -268,6 +268,10 @@ def afk_share_by_game(spark: SparkSession, tables_dir: str) -> DataFrame:
     return business.afk_share_by_game(latest_sessions(spark, tables_dir))
 
 
+def session_funnel_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return business.session_funnel_by_activity(latest_sessions(spark, tables_dir))
+
+
 def playmode_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return business.playmode_metrics(sessions_parsed(spark, tables_dir))
 
@@ -282,6 +286,10 @@ def drop_volume_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.drop_volume_audit(_sessions(spark, tables_dir))
 
 
+def session_record_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.session_record_accounting(_sessions(spark, tables_dir), _games(spark, tables_dir))
+
+
 def validate_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write clean rows to silver.valid_sessions and the others, with reasons, to silver.quarantined_sessions."""
     valid, quarantined = quality.split_valid(_sessions(spark, tables_dir), _games(spark, tables_dir))

@@ -8,7 +8,7 @@ Days are UTC days of the parsed start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from questlake.operators.versions import latest_by_key
@@ -119,9 +119,14 @@ def play_streaks(sessions: DataFrame) -> DataFrame:
     return best.select("PlayerID", "longest_streak", "streak_start", "streak_end")
 
 
+def mean_minutes(column: str = "minutes") -> Column:
+    """Mean of durations of whole seconds, given in minutes; it doesn't depend on the order of rows."""
+    return F.sum(F.round(F.col(column) * 60).cast("bigint")) / F.lit(60.0) / F.count(column)
+
+
 def weekday_hour_heatmap(sessions: DataFrame) -> DataFrame:
     """Sessions started and mean minutes per weekday (1 = Monday) and UTC hour."""
     s = sessions.filter(F.col("start").isNotNull())
     return s.groupBy((F.weekday("start") + 1).cast("int").alias("weekday"),
                      F.hour("start").cast("int").alias("hour")).agg(
-        F.count(F.lit(1)).alias("sessions"), F.avg("minutes").alias("avg_minutes"))
+        F.count(F.lit(1)).alias("sessions"), mean_minutes().alias("avg_minutes"))

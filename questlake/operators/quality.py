@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from questlake.functions import parse_time
+from questlake.functions import duration_minutes, parse_time
+from questlake.functions import sql as _q
 from questlake.schemas import SESSION_COLUMNS
 
 
@@ -161,3 +162,44 @@ def compare_tables(a: DataFrame, b: DataFrame, only_a: str, only_b: str) -> Data
     return counted.select(*a.columns, F.explode(F.concat(
         F.array_repeat(F.lit("both"), shared), F.array_repeat(F.lit(only_a), F.col("_a") - shared),
         F.array_repeat(F.lit(only_b), F.col("_b") - shared))).alias("found_in"))
+
+
+def session_record_accounting(landed: DataFrame, games: DataFrame) -> DataFrame:
+    """(landing_date, outcome, records): what became of every landed session record.
+
+    The first outcome that applies counts.  replaced: a later version of its file landed; copy:
+    it repeats a record of the same session in the same file version; superseded: the session
+    landed again later, or at the same time in a greater file; unknown_game; open: it has no end;
+    bad_times: a time can't be read, or the end comes before the start; usable: all others.
+    """
+    keys = ["SessionID", "_file", "_landed_at"]
+    records = landed.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("GameID", "StartTime", "EndTime")])
+    newest = landed.groupBy("_file").agg(F.max("_landed_at").alias("newest"))
+    records = records.join(newest, "_file").withColumn("replaced", F.col("_landed_at") < F.col("newest"))
+    place = F.struct("_landed_at", "_file")
+    last = records.where("NOT replaced").groupBy("SessionID").agg(F.max(place).alias("last"))
+    known = games.where("GameID IS NOT NULL").select("GameID", F.lit(True).alias("known")).distinct()
+    minutes = duration_minutes(parse_time("StartTime"), parse_time("EndTime"))
+    outcome = (F.when(F.col("replaced"), "replaced").when(place < F.col("last"), "superseded").when(F.col("known").isNull(), "unknown_game")
+               .when(F.col("EndTime").isNull(), "open").when(minutes.isNull() | (minutes < 0), "bad_times").otherwise("usable"))
+    copies = F.when(F.col("replaced"), F.array(F.struct(outcome.alias("outcome"), F.col("copies").alias("records")))).otherwise(
+        F.array(F.struct(outcome.alias("outcome"), F.lit(1).cast("bigint").alias("records")),
+                F.struct(F.lit("copy").alias("outcome"), (F.col("copies") - 1).alias("records"))))
+    return (records.join(last, "SessionID", "left").join(known, "GameID", "left")
+            .select(F.to_date("_landed_at").alias("landing_date"), F.explode(copies).alias("c"))
+            .groupBy("landing_date", "c.outcome").agg(F.sum("c.records").alias("records")).where("records > 0"))
+
+
+#: Check SQL (DuckDB): every record's outcome, counted by landing day.
+SESSION_RECORD_ACCOUNTING_SQL = f"""
+WITH v AS (SELECT *, max(_landed_at) OVER (PARTITION BY _file) AS newest,
+                  row_number() OVER (PARTITION BY SessionID, _file, _landed_at) AS copy FROM players_activity),
+l AS (SELECT SessionID, max(struct_pack(t := _landed_at, f := _file)) AS last FROM v WHERE _landed_at = newest GROUP BY 1),
+p AS (SELECT v.*, l.last, {_q.parse_time('StartTime')} AS s, {_q.parse_time('EndTime')} AS e FROM v LEFT JOIN l USING (SessionID))
+SELECT _landed_at::DATE AS landing_date,
+       CASE WHEN _landed_at < newest THEN 'replaced' WHEN copy > 1 THEN 'copy'
+            WHEN struct_pack(t := _landed_at, f := _file) < last THEN 'superseded'
+            WHEN GameID IS NULL OR GameID NOT IN (SELECT GameID FROM games_info WHERE GameID IS NOT NULL) THEN 'unknown_game'
+            WHEN EndTime IS NULL THEN 'open' WHEN s IS NULL OR e IS NULL OR {_q.duration('s', 'e')} < 0 THEN 'bad_times'
+            ELSE 'usable' END AS outcome, count(*) AS records
+FROM p GROUP BY 1, 2"""

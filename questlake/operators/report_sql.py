@@ -66,7 +66,7 @@ SELECT PlayerID, longest_streak, streak_start, streak_end FROM (
 
 WEEKDAY_HOUR_HEATMAP_SQL = f"""
 SELECT isodow(start)::INTEGER AS weekday, hour(start)::INTEGER AS hour, count(*) AS sessions,
-       avg(minutes) AS avg_minutes
+       sum(round(minutes * 60)::BIGINT) / 60.0::DOUBLE / nullif(count(minutes), 0) AS avg_minutes
 FROM {_S} s WHERE start IS NOT NULL GROUP BY 1, 2"""
 
 _ORDERED = f"""(SELECT *, lead(SessionID) OVER w AS next_SessionID, lead(start) OVER w AS next_start,
@@ -190,6 +190,11 @@ SELECT GameID, count(*) AS sessions, count(*) FILTER (WHERE lower(trim(ActivityT
        (count(*) FILTER (WHERE lower(trim(ActivityType)) = 'afk')) / count(*) AS afk_share
 FROM {q.LATEST_SESSIONS} s WHERE GameID IS NOT NULL GROUP BY GameID"""
 
+SESSION_FUNNEL_BY_ACTIVITY_SQL = f"""
+SELECT GameID, lower(trim(ActivityType, ' ' || chr(9) || chr(10) || chr(13))) AS activity, count(*) AS sessions,
+       count(*) / sum(count(*)) OVER (PARTITION BY GameID) AS share
+FROM {q.LATEST_SESSIONS} s WHERE GameID IS NOT NULL GROUP BY 1, 2"""
+
 _WIDTH_FOLD = f"translate(PlayMode, '{_FULL_WIDTH}', '{_HALF_WIDTH.replace(chr(39), chr(39) * 2)}')"
 PLAYMODE_METRICS_SQL = f"""
 SELECT lower(regexp_replace({_WIDTH_FOLD}, '[\\s\\-]', '', 'g')) AS play_mode,

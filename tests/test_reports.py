@@ -3,7 +3,7 @@
 import pytest
 
 from questlake import jobs
-from questlake.operators import cleaning, report_sql, reports, versions
+from questlake.operators import cleaning, quality, recommendations, report_sql, reports, versions
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -50,6 +50,9 @@ REPORTS = [
     ("level_band_rating_pivot", report_sql.LEVEL_BAND_RATING_PIVOT_SQL),
     ("economy_balance_daily", report_sql.ECONOMY_BALANCE_DAILY_SQL),
     ("afk_share_by_game", report_sql.AFK_SHARE_BY_GAME_SQL),
+    ("session_funnel_by_activity", report_sql.SESSION_FUNNEL_BY_ACTIVITY_SQL),
+    ("session_record_accounting", quality.SESSION_RECORD_ACCOUNTING_SQL),
+    ("next_game_recommendations", recommendations.NEXT_GAMES_SQL),
     ("playmode_metrics", report_sql.PLAYMODE_METRICS_SQL),
     ("release_age_engagement", report_sql.RELEASE_AGE_ENGAGEMENT_SQL),
     ("drop_volume_audit", report_sql.DROP_VOLUME_AUDIT_SQL),
