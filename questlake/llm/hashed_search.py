@@ -38,8 +38,9 @@ TABLES = 2
 #: Width of the cells, in standard deviations of a projection.
 WIDTH = 2.0
 
-#: Vectors in a bucket, about; the number of directions follows from it and the number of vectors.
-BUCKET = 2048
+#: There are about as many buckets as the square root of the number of vectors, divided by this.
+#: So both the buckets that a query visits and the vectors in a bucket grow slower than the input.
+FEWER = 16
 
 #: Share of the nearest vectors that a query should find.
 RECALL = 0.95
@@ -50,6 +51,9 @@ SAMPLE, CAUTION = 256, 0.1
 #: Rows of the matrices that are multiplied with each other.
 QUERY_ROWS, VECTOR_ROWS = 256, 1024
 
+#: Pairs of a query matrix and a bucket of which a task holds the best candidates before it hands them on.
+HELD = 256
+
 _ROUNDING = 1e-12
 
 
@@ -62,7 +66,7 @@ class Hashes:
 
     def __init__(self, width: int, vectors: int, nearness: float):
         # A cut projection tells about as much as one of three equal choices.
-        count = max(1, math.ceil(math.log(max(1, vectors / BUCKET), 3)))
+        count = max(1, round(math.log(max(1, math.sqrt(vectors) / FEWER), 3)))
         rng = np.random.default_rng(7)
         self.directions = rng.standard_normal((TABLES, width, count))
         self.shift = rng.uniform(0, WIDTH, (TABLES, count))
@@ -138,6 +142,15 @@ def _nearest_of(queries: np.ndarray, vectors: np.ndarray, keys: np.ndarray, k: i
     return row, keys[column], (queries[row] * vectors[column]).sum(1)
 
 
+def _best(candidates: list[tuple[np.ndarray, np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of (query's row, vector's key, score), each query's ``k`` best, ties to smaller keys."""
+    row, key, score = map(np.concatenate, zip(*candidates))
+    order = np.lexsort((key, -score, row))
+    own = row[order]
+    order = order[np.arange(len(own)) - np.searchsorted(own, own) < k]
+    return row[order], key[order], score[order]
+
+
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     return (rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -240,12 +253,23 @@ def _search_width(queries: DataFrame, vectors: DataFrame, kind, k: int) -> DataF
                                           ["bucket", "key", "vector"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[bytes, bytes], tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
+        def hand_on(pair: tuple[bytes, bytes]) -> pa.RecordBatch:
+            query, key, score = held.pop(pair)
+            return pa.record_batch({"query": np.frombuffer(pair[1], np.int64)[query], "key": key, "score": score})
+
         for batch in batches:
             for i in range(batch.num_rows):
                 q_keys, q_data, keys, data = (batch.column(c)[i].as_buffer() for c in ("q_keys", "q_data", "keys", "data"))
-                query, key, score = _nearest_of(np.frombuffer(q_data).reshape(-1, kind.width), np.frombuffer(data).reshape(-1, kind.width),
-                                                np.frombuffer(keys, np.int64), k + 1)
-                yield pa.record_batch({"query": np.frombuffer(q_keys, np.int64)[query], "key": key, "score": score})
+                found = _nearest_of(np.frombuffer(q_data).reshape(-1, kind.width), np.frombuffer(data).reshape(-1, kind.width),
+                                    np.frombuffer(keys, np.int64), k + 1)
+                pair = batch.column("bucket")[i].as_py(), q_keys.to_pybytes()
+                held[pair] = _best([found, *([held.pop(pair)] if pair in held else [])], k + 1)
+                if len(held) > HELD:
+                    yield hand_on(next(iter(held)))
+        for pair in list(held):
+            yield hand_on(pair)
 
     listed = "bucket binary, key long, vector array<double>"
     stored_blocks = _packed(vectors.select("key", "vector").mapInArrow(list_vectors, listed), VECTOR_ROWS)
