@@ -92,6 +92,11 @@ def promote_partitions(spark: SparkSession, staging: str, column: str, root: str
     folders = [st.getPath() for st in fs.listStatus(sp)
                if st.isDirectory() and st.getPath().getName().startswith(column + "=")]
 
+    # One step, so that a stop leaves either the old or the new file.
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    replace = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    replace[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+
     def move(folder) -> str:
         value = unquote(folder.getName()[len(column) + 1:])
         parts = [x for x in fs.listStatus(folder)
@@ -100,10 +105,7 @@ def promote_partitions(spark: SparkSession, staging: str, column: str, root: str
             raise RuntimeError(f"expected one file for {value}, found {len(parts)}")
         target = jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "/" + value)
         fs.mkdirs(target.getParent())
-        if fs.exists(target):
-            fs.delete(target, False)
-        if not fs.rename(parts[0].getPath(), target):
-            raise RuntimeError(f"could not move landing file to {target}")
+        files.rename(parts[0].getPath(), fs.makeQualified(target), replace)
         return value
 
     # Renames are metadata calls; issue them concurrently.
