@@ -344,6 +344,10 @@ def next_game_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame
     return recommendations.next_games(_sessions(spark, tables_dir), _games(spark, tables_dir))
 
 
+def frequent_game_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sequences.frequent_game_sequences(sessions_parsed(spark, tables_dir))
+
+
 def xp_rate_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.xp_rate_regression(sessions_parsed(spark, tables_dir))
 

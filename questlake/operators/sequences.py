@@ -1,4 +1,4 @@
-"""Per-player session sequences: gaps, level transitions and level regressions.
+"""Per-player session sequences: gaps, level transitions, level regressions and orders of games.
 
 A player's sessions are ordered by parsed start, then SessionID; sessions
 whose start does not parse are left out.  The following session is found
@@ -8,11 +8,14 @@ with very many sessions into hourly buckets.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from questlake.functions import level_band, minutes_between
 from questlake.operators.segmented import with_next
+from questlake.sources.parquet import stored
 
 BUCKET = "1 hour"
 
@@ -51,3 +54,40 @@ def level_regressions(sessions: DataFrame) -> DataFrame:
         "PlayerID", F.col("next_SessionID").alias("SessionID"),
         F.col("SessionID").alias("previous_SessionID"),
         F.col("Level").alias("previous_level"), F.col("next_Level").alias("level"))
+
+
+def frequent_game_sequences(sessions: DataFrame, least: int = 5) -> DataFrame:
+    """(games, players, share_continuing): the orders in which at least ``least`` players took up games.
+
+    A player takes up a game with their first session in it, equal starts in the order of
+    GameID, and follows a sequence if they took up its games in this order, whatever lies
+    between.  ``share_continuing`` is the share of those who follow the sequence without its
+    last game.  Sessions without player, game or parsed start are left out.
+
+    Sequences grow by one game at a time.  A player follows a longer one if they follow both
+    the sequence without its first and the one without its last game, so the two are joined on
+    the player and the games they share, and only frequent ones are kept to grow further.
+    """
+    taken_up = (sessions.where("PlayerID IS NOT NULL AND GameID IS NOT NULL AND start IS NOT NULL")
+                .groupBy("PlayerID", "GameID").agg(F.min("start").alias("start"))
+                .select("PlayerID", F.array("GameID").alias("games"), F.struct("start", "GameID").alias("at")))
+
+    def frequent(followed: DataFrame) -> DataFrame:
+        often = followed.groupBy("games").agg(F.count("*").alias("players")).where(F.col("players") >= least)
+        return stored(followed.join(often, "games", "left_semi"), "game-sequences")
+
+    single = frequent(taken_up)
+    later = single.select("PlayerID", F.col("games").alias("next"), F.col("at").alias("next_at"))
+    longer = frequent(single.join(later, "PlayerID").where("at < next_at").select("PlayerID", F.concat("games", "next").alias("games")))
+    levels = [single.select("PlayerID", "games"), longer]
+    while not longer.isEmpty():
+        shared = len(levels) - 1
+        ends = longer.select("PlayerID", F.slice("games", 1, shared).alias("shared"), F.slice("games", -1, 1).alias("next"))
+        longer = frequent(longer.withColumn("shared", F.slice("games", 2, shared)).join(ends, ["PlayerID", "shared"])
+                          .select("PlayerID", F.concat("games", "next").alias("games")))
+        levels.append(longer)
+    # A level holds one row for each player who follows a sequence.
+    players = functools.reduce(DataFrame.unionByName, levels).groupBy("games").agg(F.count("*").alias("players"))
+    before = players.select(F.col("games").alias("begun"), F.col("players").alias("beginners"))
+    return (players.where(F.size("games") > 1).withColumn("begun", F.slice("games", 1, F.size("games") - 1)).join(before, "begun")
+            .select("games", "players", (F.col("players") / F.col("beginners")).alias("share_continuing")))
