@@ -68,26 +68,26 @@ def frequent_game_sequences(sessions: DataFrame, least: int = 5) -> DataFrame:
     the sequence without its first and the one without its last game, so the two are joined on
     the player and the games they share, and only frequent ones are kept to grow further.
     """
-    taken_up = (sessions.where("PlayerID IS NOT NULL AND GameID IS NOT NULL AND start IS NOT NULL")
-                .groupBy("PlayerID", "GameID").agg(F.min("start").alias("start"))
-                .select("PlayerID", F.array("GameID").alias("games"), F.struct("start", "GameID").alias("at")))
+    taken_up = stored(sessions.where("PlayerID IS NOT NULL AND GameID IS NOT NULL AND start IS NOT NULL")
+                      .groupBy("PlayerID", "GameID").agg(F.min("start").alias("start"))
+                      .select("PlayerID", F.array("GameID").alias("games"), F.struct("start", "GameID").alias("at")), "games-taken-up")
+    counts = []
 
     def frequent(followed: DataFrame) -> DataFrame:
-        often = followed.groupBy("games").agg(F.count("*").alias("players")).where(F.col("players") >= least)
-        return stored(followed.join(often, "games", "left_semi"), "game-sequences")
+        """The rows, one for each player who follows a sequence, of frequent sequences."""
+        # Stored, so that the join can split a sequence that very many players follow.
+        counts.append(stored(followed.groupBy("games").agg(F.count("*").alias("players")).where(F.col("players") >= least), "game-sequences"))
+        return stored(followed.join(counts[-1], "games", "left_semi"), "followed-sequences")
 
     single = frequent(taken_up)
     later = single.select("PlayerID", F.col("games").alias("next"), F.col("at").alias("next_at"))
     longer = frequent(single.join(later, "PlayerID").where("at < next_at").select("PlayerID", F.concat("games", "next").alias("games")))
-    levels = [single.select("PlayerID", "games"), longer]
-    while not longer.isEmpty():
-        shared = len(levels) - 1
+    while not counts[-1].isEmpty():
+        shared = len(counts) - 1
         ends = longer.select("PlayerID", F.slice("games", 1, shared).alias("shared"), F.slice("games", -1, 1).alias("next"))
         longer = frequent(longer.withColumn("shared", F.slice("games", 2, shared)).join(ends, ["PlayerID", "shared"])
                           .select("PlayerID", F.concat("games", "next").alias("games")))
-        levels.append(longer)
-    # A level holds one row for each player who follows a sequence.
-    players = functools.reduce(DataFrame.unionByName, levels).groupBy("games").agg(F.count("*").alias("players"))
+    players = functools.reduce(DataFrame.union, counts)
     before = players.select(F.col("games").alias("begun"), F.col("players").alias("beginners"))
     return (players.where(F.size("games") > 1).withColumn("begun", F.slice("games", 1, F.size("games") - 1)).join(before, "begun")
             .select("games", "players", (F.col("players") / F.col("beginners")).alias("share_continuing")))
