@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from questlake.llm.batches import map_pieces, with_row
 
-#: Encoded text pieces that a Python worker remembers; beyond it, it starts afresh.
+#: Encoded text pieces that a Python worker remembers; beyond it, it forgets those not used lately.
 REMEMBERED = 400_000
 
 #: Characters with Unicode's White_Space property.
@@ -96,6 +96,7 @@ class Encoder:
         self.pairs = np.array([-1]), np.array([False])  # sorted keys of pairs tried, and whether they stay
         self.spaced: dict[str, bytes] = {}  # pieces that a space comes before
         self.whole: dict[str, bytes] = {}  # pieces as they are
+        self.earlier: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}  # both, until half of what is remembered was new or used again
 
     def _merge(self, tokens: list[int]) -> list[int]:
         """Apply merges, those learned first before others, until none applies."""
@@ -197,6 +198,15 @@ class Encoder:
             own = words[piece]
             table[key] = encoded[own[0].encode()] if len(own) == 1 else b"".join([encoded[w.encode()] for w in own])
 
+    @staticmethod
+    def _forgotten(pieces: set[str], table: dict[str, bytes], earlier: dict[str, bytes]) -> set[str]:
+        """The pieces found in neither table; those of the earlier one move on to ``table``."""
+        missing = pieces.difference(table)
+        new = missing.difference(earlier)
+        for piece in missing - new:
+            table[piece] = earlier.pop(piece)
+        return new
+
     @staticmethod
     def _whole_pieces(text: str) -> list[str]:
         """Cut at spaces, but not inside runs of white space."""
@@ -211,9 +221,9 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit integers."""
-        if len(self.spaced) + len(self.whole) > REMEMBERED:
-            self.spaced.clear()
-            self.whole.clear()
+        if len(self.spaced) + len(self.whole) > REMEMBERED // 2:
+            self.earlier = self.spaced, self.whole
+            self.spaced, self.whole = {}, {}
         if len(self.pairs[0]) > REMEMBERED:
             self.pairs = self.pairs[0][:1], self.pairs[1][:1]
         cut, spaced, whole = [], set(), set()
@@ -235,9 +245,8 @@ class Encoder:
                     cut[-1].append((head, rest))
                 else:
                     cut.append([(head, rest)])
-        new = {p: (self.whole, p) for p in whole.difference(self.whole)}
-        self._learn(new)
-        self._learn({" " + p: (self.spaced, p) for p in spaced.difference(self.spaced)})
+        self._learn({p: (self.whole, p) for p in self._forgotten(whole, self.whole, self.earlier[1])})
+        self._learn({" " + p: (self.spaced, p) for p in self._forgotten(spaced, self.spaced, self.earlier[0])})
         out = []
         for parts in cut:
             ids = []
