@@ -55,7 +55,7 @@ _ENDS_IN_SPACE = re.compile(f"[{SPACES}]\\Z")
 _STARTS_IN_SPACE = re.compile(f"[{SPACES}]|\\Z")
 
 
-def _bytes_of_characters() -> dict[str, int]:
+def bytes_of_characters() -> dict[str, int]:
     """The characters by which vocabulary files write bytes: printable Latin-1 ones stand for themselves."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     rest = [b for b in range(256) if b not in set(plain)]
@@ -73,7 +73,7 @@ class Encoder:
                 or any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
                 or any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in config["added_tokens"])):
             raise ValueError("only plain byte-level BPE tokenizers are supported")
-        byte = _bytes_of_characters()
+        byte = bytes_of_characters()
         vocabulary = model["vocab"]
         self.ids = {bytes(byte[c] for c in token): i for token, i in vocabulary.items()}
         self.added = {t["content"]: t["id"] for t in config["added_tokens"]}

@@ -13,7 +13,7 @@ import functools
 import hashlib
 import itertools
 import json
-import os
+import struct
 import zlib
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from questlake.llm.batches import map_pieces
-from questlake.llm.byte_pairs import Encoder, read_tokenizer
+from questlake.llm.byte_pairs import Encoder, bytes_of_characters, read_tokenizer
 from questlake.llm.zstd_files import (SEPARATOR, read_files, skippable_frame, train_dictionary, write_frames)
 
 #: Bytes of text that go into a file, about.
@@ -37,24 +37,22 @@ _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("offset", "<u8"), ("n_to
 
 
 class LibraryEncoder(Encoder):
-    """Lets the ``tokenizers`` library encode each new piece of text and remembers the results."""
+    """Lets the byte-pair model of the ``tokenizers`` library encode each new word and remembers the results."""
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         super().__init__(tokenizer_json)
-        self.library = Tokenizer.from_str(tokenizer_json)
-        self.library.no_truncation()
-        self.library.no_padding()
-
-    def _learn(self, pieces: dict[str, tuple[dict[str, bytes], str]]) -> None:
-        new = list(pieces)
-        for part in range(0, len(new), 20_000):
-            own = new[part:part + 20_000]
-            for piece, found in zip(own, self.library.encode_batch_fast(own, add_special_tokens=False)):
-                table, key = pieces[piece]
-                table[key] = np.array(found.ids, "<u4").tobytes()
+        self.model = Tokenizer.from_str(tokenizer_json).model
+        self.characters = {byte: character for character, byte in bytes_of_characters().items()}
+
+    def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids, as packed 32-bit integers, of distinct words that are not empty."""
+        out = {}
+        for word in words:
+            found = self.model.tokenize(word.decode("latin-1").translate(self.characters))
+            out[word] = struct.pack(f"<{len(found)}I", *[token.id for token in found])
+        return out
 
 
 @functools.lru_cache(maxsize=1)
