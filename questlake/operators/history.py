@@ -1,11 +1,11 @@
-"""Game attribute history: SCD2 versions, as-of lookups and latest-record merges."""
+"""Game attribute history: SCD2 versions and as-of lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from questlake.operators.versions import GAME_ATTRIBUTES, latest_by_key
+from questlake.operators.versions import GAME_ATTRIBUTES
 
 
 def _record_order(attrs: list[str]) -> list:
@@ -35,16 +35,6 @@ def games_history_scd2(games: DataFrame, attrs: list[str] | None = None) -> Data
         "is_current", F.col("valid_to").isNull())
 
 
-def merge_history(history: DataFrame, records: DataFrame, touched: DataFrame) -> DataFrame:
-    """Rebuild the versions of the ``touched`` GameIDs from all their records.
-
-    A record may have landed between two that are merged already, so stored
-    versions alone are not enough.  All other games keep their rows.
-    """
-    keep = history.join(touched, "GameID", "left_anti").select(*history.columns)
-    return keep.unionByName(games_history_scd2(records.join(touched, "GameID", "left_semi")))
-
-
 def asof_session_game_join(sessions: DataFrame, games: DataFrame) -> DataFrame:
     """Attach to each session row the game record known when the row landed.
 
@@ -67,24 +57,3 @@ def asof_session_game_join(sessions: DataFrame, games: DataFrame) -> DataFrame:
             & (F.col("_valid_to").isNull() | (F.col("_landed_at") < F.col("_valid_to"))))
     return sessions.join(intervals, cond, "left").select(
         *sessions.columns, *GAME_ATTRIBUTES, "game_landed_at")
-
-
-def upsert_latest(target: DataFrame, batch: DataFrame, key: str, order: list) -> DataFrame:
-    """Merge ``batch`` into ``target``: one row per key, the first by ``order`` winning.
-
-    Inserting new keys and replacing existing ones is the same operation, so
-    the result does not depend on how input was split into batches or on
-    their order, and re-merging a batch changes nothing.
-    """
-    return latest_by_key(target.unionByName(batch), key, order)
-
-
-def session_order() -> list:
-    """Latest landed first, ties to the greater ``_file``."""
-    return [F.col("_landed_at").desc(), F.col("_file").desc()]
-
-
-def game_order() -> list:
-    """Latest landed first, ties to the greater ``_file``, then the greatest values."""
-    return ([F.col("_landed_at").desc(), F.col("_file").desc()]
-            + [F.col(a).desc_nulls_last() for a in GAME_ATTRIBUTES])

@@ -112,5 +112,5 @@ def overwrite_session_days(store: TableStore, current_rows: DataFrame, changed_r
     touched = F.col("session_day").isin([d for d in days if d is not None])
     if None in days:
         touched = touched | F.col("session_day").isNull()
-    rebuilt = silver.where(F.coalesce(touched, F.lit(False))).hint("rebalance", "session_day")
+    rebuilt = silver.where(F.coalesce(touched, F.lit(False)))
     return store.overwrite("silver", name, rebuilt, part_by="session_day", replaced=days)

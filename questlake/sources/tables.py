@@ -27,7 +27,7 @@ import time
 import uuid
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,6 +39,11 @@ LAYERS = ("bronze", "silver", "gold")
 PART = "_part"
 
 
+def part_name(value) -> str:
+    """Name of the part that holds the rows with this value."""
+    return "null" if value is None else str(value)
+
+
 class SchemaChangeError(ValueError):
     """An overwrite would add, drop or retype a column of an existing table."""
 
@@ -152,12 +157,13 @@ class TableStore:
 
     # --- writes ----------------------------------------------------------------
 
-    def write(self, layer: str, name: str, df: DataFrame, part_by: str | None = None, replaced: list | None = None) -> Written:
+    def write(self, layer: str, name: str, df: DataFrame, part_by: str | Column | None = None, replaced: list | None = None) -> Written:
         """Write the rows of a table's next version, without publishing it.
 
-        With ``part_by``, a column of dates or whole numbers, each of its values is a part of its own.
+        With ``part_by``, a column or expression of dates or whole numbers, each of its values is a part of its own.
         ``replaced`` lists the values whose parts the rows of ``df`` replace; a part that gets no
         rows disappears, and all others stay as they are.  Without it, all parts are replaced.
+        A large part is dealt out to several tasks.
         """
         old = self.current(layer, name)
         if old and [(f.name, f.dataType) for f in old.schema] != [(f.name, f.dataType) for f in df.schema]:
@@ -168,17 +174,17 @@ class TableStore:
         if part_by is None:
             df.write.format(self.fmt).mode("errorifexists").save(path)
             return Written(layer, name, {"": path}, df.schema)
-        named = df.withColumn(PART, F.coalesce(F.col(part_by).cast("string"), F.lit("null")))
-        named.write.format(self.fmt).mode("errorifexists").partitionBy(PART).save(path)
+        named = df.withColumn(PART, F.coalesce((F.col(part_by) if isinstance(part_by, str) else part_by).cast("string"), F.lit("null")))
+        named.hint("rebalance", PART).write.format(self.fmt).mode("errorifexists").partitionBy(PART).save(path)
         parts = {folder.removeprefix(f"{PART}="): f"{path}/{folder}" for folder in fs.names(self.spark, path, hidden=(".", "_SUCCESS"))}
         if old and replaced is not None:
-            gone = {"null" if v is None else str(v) for v in replaced}
+            gone = set(map(part_name, replaced))
             parts = {p: at for p, at in old.parts.items() if p not in gone} | parts
         return Written(layer, name, parts, df.schema)
 
     def written_rows(self, written: Written, values: list) -> DataFrame:
         """Rows of a write that needn't be published yet, of the parts of these values only."""
-        names = {"null" if v is None else str(v) for v in values}
+        names = set(map(part_name, values))
         paths = [path for part, path in written.parts.items() if part in names]
         return self.spark.read.format(self.fmt).schema(written.schema).load(paths) if paths else self.spark.createDataFrame([], written.schema)
 
@@ -197,7 +203,7 @@ class TableStore:
         for w in written:
             self._register(w)
 
-    def overwrite(self, layer: str, name: str, df: DataFrame, part_by: str | None = None, replaced: list | None = None) -> DataFrame:
+    def overwrite(self, layer: str, name: str, df: DataFrame, part_by: str | Column | None = None, replaced: list | None = None) -> DataFrame:
         """Create or fully replace a table, or some of its parts; returns the table as now stored."""
         self.publish(self.write(layer, name, df, part_by, replaced))
         return self.read(layer, name)
