@@ -5,6 +5,10 @@ of four bits, a fingerprint becomes a point of 16 counts, and two fingerprints a
 least as many bits apart as their points in Manhattan distance.  Every point is listed in
 the grid cells within half of the wanted distance, so that two points in range share a
 cell.  A join on cells then compares the full fingerprints.
+
+Of one block of segments more than bits may differ, one is the same in both fingerprints.  A
+point is therefore listed once for each block, with the block's bits in place of its counts.
+So far fewer fingerprints share a cell by chance.
 """
 
 from __future__ import annotations
@@ -63,22 +67,28 @@ def _with_fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
     return map_pieces(rows, "text", run, "".join(f"`{n}` long, " for n in names) + "fingerprint long")
 
 
-def _offsets(radius: int) -> np.ndarray:
-    """What to add to a packed point to reach each cell within ``radius`` of it."""
-    steps = {0: {(0,) * 16}}
-    for r in range(radius):
-        steps[r + 1] = {p[:i] + (p[i] + d,) + p[i + 1:] for p in steps[r] for i, d in itertools.product(range(16), (-1, 1))}
-    points = np.array(sorted(set().union(*steps.values())), np.int64).view(np.uint64)
+def _offsets(radius: int, segments: list[int]) -> np.ndarray:
+    """What to add to a packed point to reach each cell within ``radius`` of it along these segments."""
+    steps = {(0,) * 16}
+    for _ in range(radius):
+        steps |= {p[:i] + (p[i] + d,) + p[i + 1:] for p in steps for i, d in itertools.product(segments, (-1, 1))}
+    points = np.array(sorted(steps), np.int64).view(np.uint64)
     with np.errstate(over="ignore"):
         return (points << np.arange(0, 64, 4, dtype=np.uint64)).sum(1, dtype=np.uint64)
 
 
+def _blocks(max_distance: int, radius: int) -> list[tuple[np.uint64, np.ndarray]]:
+    """(mask of its bits, offsets along all other segments) of each block."""
+    blocks = np.array_split(np.arange(16), max_distance + 1)
+    return [(np.uint64(sum(15 << 4 * int(i) for i in own)), _offsets(radius, [i for i in range(16) if i not in own])) for own in blocks]
+
+
 def close_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
     """(a, b) with a < b: pairs of the given distinct fingerprints at most ``max_distance`` bits apart."""
     radius = (max_distance + 1) // 2
     if not 0 <= radius <= 2:
         raise ValueError("max_distance must be 0 to 4")
-    offsets = _offsets(radius)
+    blocks = _blocks(max_distance, radius)
 
     def cells(batches):
         for batch in batches:
@@ -88,9 +98,11 @@ def close_fingerprints(distinct: DataFrame, max_distance: int = 2) -> DataFrame:
                 pairs = own - ((own >> np.uint64(1)) & np.uint64(0x5555555555555555))
                 low = np.uint64(0x3333333333333333)
                 counts = (pairs & low) + ((pairs >> np.uint64(2)) & low) + np.uint64(radius * 0x1111111111111111)
-                yield pa.record_batch({
-                    "cell": (counts[:, None] + offsets).ravel().view(np.int64),
-                    "fingerprint": np.repeat(own, len(offsets)).view(np.int64)})
+                for mask, offsets in blocks:
+                    point = own & mask | counts & ~mask
+                    with np.errstate(over="ignore"):
+                        cell = point[:, None] + offsets
+                    yield pa.record_batch({"cell": cell.ravel().view(np.int64), "fingerprint": np.repeat(own, len(offsets)).view(np.int64)})
 
     listed = distinct.select("fingerprint").mapInArrow(cells, "cell long, fingerprint long")
     a, b = listed.withColumnRenamed("fingerprint", "a"), listed.withColumnRenamed("fingerprint", "b")

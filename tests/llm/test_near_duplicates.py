@@ -53,7 +53,7 @@ def test_close_pairs_equal_all_pairs(spark):
         prints |= {x ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(5))) for _ in range(6)}
     signed = sorted(x - (x >> 63 << 64) for x in prints)
     table = spark.createDataFrame([(x,) for x in signed], "fingerprint long")
-    for most in (1, 2, 3):
+    for most in range(5):
         got = {tuple(r) for r in close_fingerprints(table, most).collect()}
         assert got == {(a, b) for a in signed for b in signed
                        if a < b and ((a ^ b) & (2**64 - 1)).bit_count() <= most}
