@@ -38,10 +38,6 @@ TABLES = 2
 #: Width of the cells, in standard deviations of a projection.
 WIDTH = 2.0
 
-#: There are about as many buckets as the square root of the number of vectors, divided by this.
-#: So both the buckets that a query visits and the vectors in a bucket grow slower than the input.
-FEWER = 16
-
 #: Share of the nearest vectors that a query should find.
 RECALL = 0.95
 
@@ -49,6 +45,8 @@ RECALL = 0.95
 SAMPLE, CAUTION = 256, 0.1
 
 #: Rows of the matrices that are multiplied with each other.
+#: There are about as many buckets as a bucket has matrices of vectors, so both the buckets that a
+#: query visits and the vectors in a bucket grow slower than the input.
 QUERY_ROWS, VECTOR_ROWS = 256, 1024
 
 #: Pairs of a query matrix and a bucket of which a task holds the best candidates before it hands them on.
@@ -66,7 +64,7 @@ class Hashes:
 
     def __init__(self, width: int, vectors: int, nearness: float):
         # A cut projection tells about as much as one of three equal choices.
-        count = max(1, round(math.log(max(1, math.sqrt(vectors) / FEWER), 3)))
+        count = max(1, round(math.log(max(1, math.sqrt(vectors / VECTOR_ROWS)), 3)))
         rng = np.random.default_rng(7)
         self.directions = rng.standard_normal((TABLES, width, count))
         self.shift = rng.uniform(0, WIDTH, (TABLES, count))

@@ -31,8 +31,7 @@ def _found(spark, rows, k, odd=()):
 
 @pytest.mark.parametrize("scaled", [False, True])
 def test_recall_against_all_pairs(spark, monkeypatch, scaled):
-    monkeypatch.setattr(hashed_search, "FEWER", 2)
-    monkeypatch.setattr(hashed_search, "VECTOR_ROWS", 50)
+    monkeypatch.setattr(hashed_search, "VECTOR_ROWS", 5)
     monkeypatch.setattr(hashed_search, "HELD", 3)
     rng = np.random.default_rng(3)
     x = rng.standard_normal((1500, 24))
