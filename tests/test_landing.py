@@ -5,6 +5,7 @@ empty array, blank text and records with extra, missing and mistyped fields.
 """
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,3 +132,18 @@ def test_paths_that_need_escaping_at_any_depth(spark):
     landing.write_landing_json(spark.createDataFrame(rows, "_file string, SessionID string"), root, ["SessionID"])
     back = landing.parse_records(landing.read_landing_files(spark, root), [("SessionID", "string")], keep=("path",))
     assert sorted((r.path, r.SessionID) for r in back.collect()) == rows
+
+
+def test_large_files_are_written_line_by_line_in_order(spark, tmp_path):
+    # The records are made up for the test.
+    rows = spark.range(30000).select(F.format_string("Players/%d.json", F.col("id") % 3).alias("path"), F.expr("10000 - id div 3").alias("nth"),
+                                     F.to_json(F.struct("id")).alias("record")).repartition(7)
+    empty = spark.createDataFrame([("Players/none.json", None, -1), ("Players/0.json", None, -1)], "path string, record string, nth long")
+    written = landing.write_arrays(rows.unionByName(empty), "path", "nth", F.col("record"), str(tmp_path))
+    assert sorted(written) == ["Players/0.json", "Players/1.json", "Players/2.json", "Players/none.json"]
+    texts = {p: (tmp_path / p).read_text() for p in written}
+    assert json.loads(texts.pop("Players/none.json")) == []
+    for n in range(3):
+        text = texts[f"Players/{n}.json"]
+        assert [r["id"] for r in json.loads(text)] == sorted((i for i in range(30000) if i % 3 == n), reverse=True)
+        assert text.count("\n") >= 10000
