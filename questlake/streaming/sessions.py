@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from questlake.functions import minutes_between, parse_time
 from questlake.schemas import SESSIONS_LANDED
+from questlake.sources.parquet import stored
 
 
 def session_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -147,47 +147,52 @@ def write_deduplicated(stream: DataFrame, table_path: str, checkpoint: str, dela
     return _run(q, until_done)
 
 
-_ALERT = "SessionID string, PlayerID string, GameID string, opened_at timestamp, alert_at timestamp"
-#: What is kept of a session: its first landing (microseconds), that row's file, player and game, and whether its fate is settled.
-_OPEN = "opened long, file string, player string, game string, settled boolean"
+def session_openings(stream: DataFrame) -> DataFrame:
+    """Per SessionID: ``first``, its first landed row (ties to the smaller ``_file``), and ``closed_at``, when a row with an EndTime first landed.
+
+    Both are running minima, kept for every session, as any may land again; use a state store on
+    disk (``spark.sql.streaming.stateStore.providerClass``) where they don't fit into memory.
+    """
+    return stream.groupBy("SessionID").agg(
+        F.min(F.struct(F.col("_landed_at").alias("opened_at"), "_file", "PlayerID", "GameID")).alias("first"),
+        F.min(F.when(F.col("EndTime").isNotNull(), F.col("_landed_at"))).alias("closed_at"),
+        F.max("_landed_at").alias("last_at"))
 
 
-def stale_open_sessions(stream: DataFrame, after: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
-    """An alert for each session that is still open (no EndTime) so long ``after`` it first landed.
+def write_stale_open_sessions(stream: DataFrame, table_path: str, checkpoint: str, until_done: bool = True,
+                              after: dt.timedelta = dt.timedelta(hours=24)) -> StreamingQuery:
+    """Keep a table of alerts: one for each session still open (no EndTime) so long ``after`` it first landed.
 
     The stream must come in landing order.  Landing time is the clock: an alert is raised once a
-    row has landed after it is due, whichever session that row belongs to.  A few values are kept
-    for every session, closed ones too, as any may land again; use a state store on disk
-    (``spark.sql.streaming.stateStore.providerClass``) where they don't fit into memory.
+    row has landed after it is due, whichever session that row belongs to.  Sessions whose alert
+    isn't due yet wait in a table next to the checkpoint, which has a version for each micro-batch.
+    A batch replayed after a failure builds on the version before its own and writes the same
+    alerts to the same folder, so each is raised exactly once.
     """
-    wait = after // dt.timedelta(microseconds=1)
-
-    def watch(key, batches, state):
-        opened, file, player, game, settled = state.get if state.exists else (None, None, None, None, False)
-        alert = state.hasTimedOut
-        if not alert and not settled:
-            rows = [r for batch in batches for r in batch.itertuples(index=False)]
-            first = min(rows, key=lambda r: (r.landed, r.file))
-            if opened is None or (first.landed, first.file) < (opened, file):
-                opened, file, player, game = int(first.landed), first.file, first.PlayerID, first.GameID
-            closed = min((r.landed for r in rows if r.ended), default=None)
-            alert, settled = closed is not None and closed > opened + wait, closed is not None
-        state.update((opened, file, player, game, bool(alert or settled)))
-        if alert:
-            times = pd.to_datetime([opened, opened + wait], unit="us", utc=True)
-            yield pd.DataFrame({"SessionID": [key[0]], "PlayerID": [player], "GameID": [game], "opened_at": times[:1], "alert_at": times[1:]})
-        elif not settled:
-            # The clock lags by a millisecond, so that rows of the latest moment aren't late.
-            state.setTimeoutTimestamp((opened + wait) // 1000 - 1)
-
-    rows = stream.withWatermark("_landed_at", "1 millisecond").select(
-        "SessionID", "PlayerID", "GameID", F.unix_micros("_landed_at").alias("landed"), F.col("_file").alias("file"),
-        F.col("EndTime").isNotNull().alias("ended"), "_landed_at")
-    return rows.groupBy("SessionID").applyInPandasWithState(watch, _ALERT, _OPEN, "append", "EventTimeTimeout")
-
-
-def write_stale_open_sessions(stream: DataFrame, table_path: str, checkpoint: str, until_done: bool = True) -> StreamingQuery:
-    """Append the alerts of :func:`stale_open_sessions` to a table, each exactly once."""
-    q = (stale_open_sessions(stream).writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint).start(table_path))
+    waiting_path = f"{checkpoint}-waiting"
+    alert_at = F.col("first.opened_at") + F.lit(after)
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        changed = stored(batch, "changed-sessions")
+        waiting = latest_version(session, waiting_path, before=batch_id)
+        clock = changed.agg(F.max("last_at")).first()[0]
+        before = None
+        if waiting is not None:
+            # A row without a first landing holds the clock of the batch before.
+            before = waiting.where("first IS NULL").first()["last_at"]
+            clock = max(filter(None, (before, clock)), default=None)
+            again = changed.select(F.col("SessionID").alias("_again"))
+            waiting = waiting.where("first IS NOT NULL").join(again, F.col("SessionID").eqNullSafe(F.col("_again")), "left_anti")
+            changed = waiting.select(*changed.columns).unionByName(changed)
+        # What was due before this batch has been settled by an earlier one.
+        undecided = changed.where((F.col("closed_at").isNull() | (F.col("closed_at") > alert_at))
+                                  & (F.lit(True) if before is None else alert_at >= F.lit(before)))
+        due = alert_at < F.lit(clock)
+        undecided.where(due).select("SessionID", "first.PlayerID", "first.GameID", "first.opened_at", alert_at.alias("alert_at")).write.mode(
+            "overwrite").parquet(f"{table_path}/batch={batch_id}")
+        now = session.range(1).select(*[(F.lit(clock) if f.name == "last_at" else F.lit(None)).cast(f.dataType).alias(f.name) for f in changed.schema])
+        undecided.where(~due).unionByName(now).write.mode("overwrite").parquet(f"{waiting_path}/version={batch_id:012d}")
+
+    q = (session_openings(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(watch).start())
     return _run(q, until_done)
