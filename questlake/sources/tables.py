@@ -172,10 +172,10 @@ class TableStore:
         path = f"{self.root}/{layer}/{name.lower()}/run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
         self.created.append(path)
         if part_by is None:
-            df.write.format(self.fmt).mode("errorifexists").save(path)
+            df.write.format(self.fmt).option("compression", "zstd").mode("errorifexists").save(path)
             return Written(layer, name, {"": path}, df.schema)
         named = df.withColumn(PART, F.coalesce((F.col(part_by) if isinstance(part_by, str) else part_by).cast("string"), F.lit("null")))
-        named.hint("rebalance", PART).write.format(self.fmt).mode("errorifexists").partitionBy(PART).save(path)
+        named.hint("rebalance", PART).write.format(self.fmt).option("compression", "zstd").mode("errorifexists").partitionBy(PART).save(path)
         parts = {folder.removeprefix(f"{PART}="): f"{path}/{folder}" for folder in fs.names(self.spark, path, hidden=(".", "_SUCCESS"))}
         if old and replaced is not None:
             gone = set(map(part_name, replaced))
