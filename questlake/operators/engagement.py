@@ -50,15 +50,18 @@ def approx_daily_active_players(sessions: DataFrame, rsd: float = 0.01) -> DataF
 def rolling_7day_active_players(sessions: DataFrame, days: int = 7) -> DataFrame:
     """Per day with a session: distinct players on that day and in the ``days`` days ending it.
 
-    Each distinct (player, day) pair is fanned out to the ``days`` windows it
-    belongs to (a fixed factor), then counted per window end.
+    A player's day counts in the ``days`` windows that it belongs to, but for those that hold
+    an earlier day of the player as well.  So each window counts a player once, and no set of
+    players is held in memory.
     """
     pairs = _with_day(sessions).select("PlayerID", "activity_date").distinct()
-    one_day = pairs.groupBy("activity_date").agg(F.count(F.lit(1)).alias("active_players_1d"))
-    fanned = pairs.select("PlayerID", F.explode(F.sequence(
-        F.col("activity_date"), F.date_add("activity_date", days - 1))).alias("activity_date"))
-    window = fanned.groupBy("activity_date").agg(F.countDistinct("PlayerID").alias("active_players_7d"))
-    return one_day.join(window, "activity_date", "inner")
+    before = F.lag("activity_date").over(Window.partitionBy("PlayerID").orderBy("activity_date"))
+    fanned = pairs.withColumn("first", F.greatest("activity_date", F.date_add(before, days))).select(
+        "*", F.explode(F.sequence("activity_date", F.date_add("activity_date", days - 1))).alias("window"))
+    return (fanned.groupBy(F.col("window").alias("activity_date")).agg(
+                F.count(F.when(F.col("window") == F.col("activity_date"), 1)).alias("active_players_1d"),
+                F.count(F.when(F.col("window") >= F.col("first"), F.col("PlayerID"))).alias("active_players_7d"))
+            .where("active_players_1d > 0"))
 
 
 def game_daily_metrics(sessions: DataFrame) -> DataFrame:

@@ -20,3 +20,11 @@ def test_rows_of_latest_files_are_not_shuffled(spark):
         assert latest.count() == 10000 and {r[0] for r in latest.select(F.col("id") % 2).distinct().collect()} == {1}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_rolling_players_hold_no_sets(spark):
+    days = {"a": (1, 3, 12), "b": (3,), "c": (9, 10), None: (3, 20)}
+    rows = [(p, dt.datetime(2024, 5, d, 12)) for p, played in days.items() for d in played for _ in range(2)]
+    rolling = engagement.rolling_7day_active_players(spark.createDataFrame(rows, "PlayerID string, start timestamp"))
+    assert "distinct" not in rolling._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r[0].day, *r[1:]) for r in rolling.collect()) == [(1, 1, 1), (3, 3, 2), (9, 1, 3), (10, 1, 1), (12, 1, 2), (20, 1, 0)]
