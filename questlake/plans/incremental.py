@@ -120,17 +120,18 @@ def upsert_table(store: TableStore, layer: str, name: str, batch: DataFrame, key
 
     Of the stored and the arriving rows of a key, the one with the greatest ``rank`` columns
     stays, so re-merging a batch changes nothing and the result does not depend on batch
-    boundaries.  Of the whole table only the key and ``rank`` are read.
+    boundaries.  Of the whole table only the key and ``rank`` are read.  Keys that the batch
+    repeats or that the table already has are stored: they are few as a rule, and then whole
+    rows are joined with them without a shuffle.
     """
     order = [F.col(c).desc_nulls_last() for c in rank]
-    new = stored(versions.latest_by_key(batch, key, order), "arriving")
-    if store.exists(layer, name):
-        places = [key, *rank]
-        known = _having(store.read(layer, name).select(*places), new, key).withColumn("_known", F.lit(True))
-        best = versions.latest_by_key(known.unionByName(new.select(*places).withColumn("_known", F.lit(False))),
-                                      key, [*order, F.col("_known").desc()])
-        new = stored(_having(new, best.where("NOT _known"), key), "changed")
-    return _replace_keys(store, layer, name, new, new, key, _utc_day("_landed_at"))
+    repeated = stored(batch.groupBy(key).count().where("count > 1").select(key), "repeated-keys")
+    new = stored(_having(batch, repeated, key, "left_anti").unionByName(versions.latest_by_key(_having(batch, repeated, key), key, order)), "arriving")
+    if not store.exists(layer, name):
+        return _replace_keys(store, layer, name, new, new, key, _utc_day("_landed_at"))
+    known, arriving = (rows.select(F.col(key).alias(at), F.struct(*rank).alias(f"{at}_rank")) for rows, at in ((store.read(layer, name), key), (new, "_new")))
+    met = stored(known.join(arriving, F.col(key).eqNullSafe(F.col("_new"))).select(key, (F.col("_new_rank") > F.col(f"{key}_rank")).alias("_wins")), "met-keys")
+    return _replace_keys(store, layer, name, met.where("_wins"), _having(new, met.where("NOT _wins"), key, "left_anti"), key, _utc_day("_landed_at"))
 
 
 def merge_sessions(store: TableStore, batch: DataFrame) -> DataFrame:

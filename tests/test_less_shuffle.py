@@ -28,3 +28,16 @@ def test_rolling_players_hold_no_sets(spark):
     rolling = engagement.rolling_7day_active_players(spark.createDataFrame(rows, "PlayerID string, start timestamp"))
     assert "distinct" not in rolling._jdf.queryExecution().executedPlan().toString()
     assert sorted((r[0].day, *r[1:]) for r in rolling.collect()) == [(1, 1, 1), (3, 3, 2), (9, 1, 3), (10, 1, 1), (12, 1, 2), (20, 1, 0)]
+
+
+def test_upsert_compares_only_rows_with_repeated_keys(spark, monkeypatch):
+    day = dt.datetime(2024, 5, 1)
+    compared, latest_by_key = [], versions.latest_by_key
+    monkeypatch.setattr(versions, "latest_by_key", lambda rows, *how: compared.append(rows.count()) or latest_by_key(rows, *how))
+    store = jobs.new_store(spark, "test-upsert")
+    for batch in ([("a", 1, 2, "f"), ("b", 1, 0, "f"), ("b", 2, 1, "e"), (None, 1, 0, "f")],
+                  [("a", 2, 1, "g"), ("b", 3, 1, "f"), ("c", 1, 0, "f"), (None, 2, 0, "f")]):
+        rows = spark.createDataFrame([(k, v, day + dt.timedelta(days=d), f) for k, v, d, f in batch], "key string, value int, _landed_at timestamp, _file string")
+        table = incremental.upsert_table(store, "silver", "values", rows, "key", ["_landed_at", "_file"])
+    assert compared == [2, 0]
+    assert {(r.key, r.value) for r in table.collect()} == {("a", 1), ("b", 3), ("c", 1), (None, 1)} and table.count() == 4
