@@ -142,7 +142,7 @@ def dedup_sessions(stream: DataFrame, delay: str = "7 days") -> DataFrame:
 
 def write_deduplicated(stream: DataFrame, table_path: str, checkpoint: str, delay: str = "7 days",
                        until_done: bool = True) -> StreamingQuery:
-    q = (dedup_sessions(stream, delay).writeStream.format("parquet").outputMode("append")
+    q = (dedup_sessions(stream, delay).writeStream.format("parquet").option("compression", "zstd").outputMode("append")
          .option("checkpointLocation", checkpoint).start(table_path))
     return _run(q, until_done)
 

@@ -41,3 +41,10 @@ def test_upsert_compares_only_rows_with_repeated_keys(spark, monkeypatch):
         table = incremental.upsert_table(store, "silver", "values", rows, "key", ["_landed_at", "_file"])
     assert compared == [2, 0]
     assert {(r.key, r.value) for r in table.collect()} == {("a", 1), ("b", 3), ("c", 1), (None, 1)} and table.count() == 4
+
+
+def test_deduplicated_stream_is_well_compressed(spark, sf001, tmp_path):
+    spark.read.parquet(f"{sf001}/players_activity.parquet").limit(100).write.parquet(str(tmp_path / "drops"))
+    streams.write_deduplicated(streams.session_stream(spark, str(tmp_path / "drops")), str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    names = [p.name for p in (tmp_path / "table").glob("part-*")]
+    assert names and all(name.endswith(".zstd.parquet") for name in names)
