@@ -67,6 +67,42 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each place on, as one number."""
+    return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, taken eight bytes at a time; eight more bytes must follow the last span."""
+    eight, step = _eights(data), _STEP + np.uint64(2 * seed)
+    out = mix((eight[start] & _HEAD[np.minimum(length, 8)]) + length.astype(np.uint64) * step)
+    at, done = np.flatnonzero(length > 8), 8
+    while len(at):
+        part = eight[start[at] + done] & _HEAD[np.minimum(length[at] - done, 8)]
+        out[at] = mix(out[at] * step + part)
+        done += 8
+        at = at[length[at] > done]
+    return out
+
+
+def spans_agree(data: np.ndarray, start: np.ndarray, other: np.ndarray, other_start: np.ndarray, length: np.ndarray) -> bool:
+    """Whether each span of ``data`` has the same bytes as its counterpart in ``other``; eight more bytes must follow both."""
+    one, two, done = _eights(data), _eights(other), 0
+    while len(start):
+        if ((one[start + done] ^ two[other_start + done]) & _HEAD[np.minimum(length - done, 8)]).any():
+            return False
+        done += 8
+        more = length > done
+        start, other_start, length = start[more], other_start[more], length[more]
+    return True
+
+
+def span_places(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Every place in each span, span after span."""
+    ends = np.cumsum(length)
+    return np.repeat(start - ends + length, length) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class Words:
     """Start and length of every word of many texts; ``first[i]`` is text i's first word."""
 
@@ -84,16 +120,8 @@ class Words:
         self.count = np.diff(self.first)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word's bytes, taken eight bytes at a time."""
-        eight = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        out = mix((eight[self.start] & _HEAD[np.minimum(self.length, 8)]) + self.length.astype(np.uint64) * _STEP)
-        at, done = np.flatnonzero(self.length > 8), 8
-        while len(at):
-            part = eight[self.start[at] + done] & _HEAD[np.minimum(self.length[at] - done, 8)]
-            out[at] = mix(out[at] * _STEP + part)
-            done += 8
-            at = at[self.length[at] > done]
-        return out
+        """A 64-bit hash of each word's bytes."""
+        return span_hashes(self.data, self.start, self.length)
 
 
 #: Words are runs of anything but ASCII white space (space and 0x09 to 0x0D).

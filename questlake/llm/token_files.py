@@ -9,12 +9,14 @@ counts.  The index ends with its own length, so a reader finds it from the file'
 
 from __future__ import annotations
 
+import array
 import functools
 import hashlib
 import itertools
 import json
 import struct
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,9 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from questlake.llm.batches import map_pieces
-from questlake.llm.byte_pairs import Encoder, bytes_of_characters, read_tokenizer
+from questlake.llm.batches import map_pieces, span_places
+from questlake.llm.byte_pairs import SPACES, Encoder, _word_pattern, bytes_of_characters, read_tokenizer
+from questlake.llm.span_memory import SpanMemory
 from questlake.llm.zstd_files import (SEPARATOR, read_files, skippable_frame, train_dictionary, write_frames)
 
 #: Bytes of text that go into a file, about.
@@ -36,8 +39,21 @@ DICTIONARY_BYTES = 112_640
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("offset", "<u8"), ("n_tokens", "<u4")])
 
 
+#: A space begins a new piece of text unless bytes like these stand on both of its sides: there may be a run of white space.
+_MAY_END_SPACE, _MAY_BEGIN_SPACE = (np.isin(np.arange(256), [c.encode()[i] for c in SPACES]) for i in (-1, 0))
+#: Another ASCII character after an ASCII letter begins one too.
+_LETTER = np.array([chr(c).isalpha() and c < 128 for c in range(256)])
+_AFTER_LETTERS = ~_LETTER & (np.arange(256) < 128)
+
+#: Texts with a longer piece than this many bytes are not remembered piece by piece.
+LONGEST_PIECE = 4096
+
+
 class LibraryEncoder(Encoder):
-    """Lets the byte-pair model of the ``tokenizers`` library encode each new word and remembers the results."""
+    """Lets the byte-pair model of the ``tokenizers`` library encode each new piece of text and remembers the results."""
+
+    #: Pieces that are remembered; beyond it, those met only once are forgotten.
+    remembered = 1_000_000
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -45,14 +61,77 @@ class LibraryEncoder(Encoder):
         super().__init__(tokenizer_json)
         self.model = Tokenizer.from_str(tokenizer_json).model
         self.characters = {byte: character for character, byte in bytes_of_characters().items()}
+        self.memory = SpanMemory()
+        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)  # where each piece's ids are among these
+        self.of_pieces = np.zeros(0, np.uint32)
+
+    def _tokenized(self, words: list[bytes]) -> Iterator[list[int]]:
+        """The ids of each word."""
+        written = b"".join(words).decode("latin-1").translate(self.characters)
+        for begin, end in itertools.pairwise(itertools.accumulate(map(len, words), initial=0)):
+            yield [token.id for token in self.model.tokenize(written[begin:end])]
 
     def encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Ids, as packed 32-bit integers, of distinct words that are not empty."""
-        out = {}
-        for word in words:
-            found = self.model.tokenize(word.decode("latin-1").translate(self.characters))
-            out[word] = struct.pack(f"<{len(found)}I", *[token.id for token in found])
-        return out
+        return {word: struct.pack(f"<{len(ids)}I", *ids) for word, ids in zip(words, self._tokenized(words))}
+
+    def _encode_pieces(self, pieces: Iterable[str]) -> None:
+        """Remember the ids of new pieces."""
+        find = _word_pattern().findall
+        words, ends = [], [0]
+        for piece in pieces:
+            # Letters after a space, if any, are one word.
+            if piece.removeprefix(" ").isalpha():
+                words.append(piece)
+            else:
+                words += find(piece)
+            ends.append(len(words))
+        place = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        ids, sizes = array.array("I"), array.array("q")
+        for own in self._tokenized([w.encode() for w in place]):
+            ids.extend(own)
+            sizes.append(len(own))
+        which, size = np.fromiter(map(place.__getitem__, words), np.int64, len(words)), np.array(sizes, np.int64)
+        count = np.diff(np.append(0, np.cumsum(size[which]))[ends])
+        self.first = np.append(self.first, len(self.of_pieces) + np.cumsum(count) - count)
+        self.count = np.append(self.count, count)
+        self.of_pieces = np.append(self.of_pieces, np.array(ids, np.uint32)[span_places((np.cumsum(size) - size)[which], size[which])])
+
+    def _forget(self) -> None:
+        kept = self.memory.forget()
+        self.of_pieces = self.of_pieces[span_places(self.first[kept], self.count[kept])]
+        self.count = self.count[kept]
+        self.first = np.cumsum(self.count) - self.count
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text as little-endian 32-bit integers."""
+        if not texts or any(c in t for t in texts for c in self.added):
+            return super().encode(texts)
+        if len(self.memory) > self.remembered:
+            self._forget()
+        raw = [t.encode() for t in texts]
+        joined = b"\n".join([*raw, b"\n" * 8])
+        data = np.frombuffer(joined, np.uint8)
+        bounds = np.cumsum([0, *(len(r) + 1 for r in raw)])
+        begins = data == 32
+        begins[1:-1] &= ~(_MAY_END_SPACE[data[:-2]] & _MAY_BEGIN_SPACE[data[2:]])
+        begins[1:] |= _LETTER[data[:-1]] & _AFTER_LETTERS[data[1:]]
+        begins[bounds[1:] - 1] = False
+        begins[bounds] = True
+        begins[bounds[-1] + 1:] = False
+        start = np.flatnonzero(begins)
+        first = np.searchsorted(start, bounds)
+        length = np.diff(start)
+        length[first[1:] - 1] -= 1
+        start = start[:-1]
+        if length.max() > LONGEST_PIECE:
+            return super().encode(texts)
+        rows, new = self.memory.find(data, start, length)
+        self._encode_pieces(joined[a:b].decode() for a, b in zip(start[new].tolist(), (start + length)[new].tolist()))
+        count = self.count[rows]
+        ids = self.of_pieces[span_places(self.first[rows], count)].astype("<u4").tobytes()
+        cuts = (4 * np.append(0, np.cumsum(count))[first]).tolist()
+        return [ids[a:b] for a, b in itertools.pairwise(cuts)]
 
 
 @functools.lru_cache(maxsize=1)

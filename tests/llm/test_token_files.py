@@ -50,3 +50,19 @@ def test_round_trip_in_order_of_ids(spark, tmp_path, monkeypatch):
 def test_empty_table(spark, tmp_path):
     write_token_files(spark.createDataFrame([], "doc_id long, text string"), str(tmp_path / "out"), FILE, end_id=2)
     assert read_token_files(spark, str(tmp_path / "out")).count() == 0
+
+
+def test_library_model_sees_each_word_once(monkeypatch):
+    # Texts made up for the test, with white space and marks in odd places.
+    rng = random.Random(3)
+    signs = [" ", " ", " ", "\n", "\t", "a", "b", "Zé", "1", "½", "'s", "'", ".", "!!", "漢字", "\u3000", "\x85", "\x00", "<|endoftext|>"]
+    texts = ["".join(rng.choices(signs[:-1], k=rng.randrange(30))) for _ in range(3000)] + ["x" * 5000 + " y", "", " ", "  "]
+    library = Tokenizer.from_file(FILE)
+    own = token_files.LibraryEncoder(open(FILE, encoding="utf-8").read())
+    for part in (texts[:1000], texts[1000:3000], texts[3000:], ["".join(signs), "a b"], texts[:3000]):
+        assert [np.frombuffer(e, "<u4").tolist() for e in own.encode(part)] == [e.ids for e in library.encode_batch(part, add_special_tokens=False)]
+        own.remembered = 100
+    encoded, tokenized = [], own._tokenized
+    monkeypatch.setattr(own, "_tokenized", lambda words: encoded.extend(words) or tokenized(words))
+    own.encode(["Hello, hello. Hello; hello", "Hello! (hello) Hello"])
+    assert len(encoded) == len(set(encoded)) and encoded.count(b" hello") == 1
