@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from questlake.llm.batches import map_pieces, mix
+from questlake.llm.batches import Words, map_pieces, mix
+from questlake.llm.span_memory import SpanMemory
 
 #: Characters in the longest groups; more do not fit a 64-bit key of 16 bits each.
 ORDER = 4
@@ -38,6 +39,7 @@ UNKNOWN = "und"
 #: Numerals that are neither letters nor decimal digits, such as fractions and superscripts.
 _NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
 _LETTERS = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_IN_WORD = np.array([c > 127 or chr(c).isalpha() for c in range(256)])
 #: Calibration classes by the lead over the runner-up, in bits for the whole text, on a log scale.
 _CLASSES = 40
 
@@ -46,6 +48,18 @@ def _slots(keys: np.ndarray) -> np.ndarray:
     return mix(keys) >> np.uint64(64 - HASH_BITS)
 
 
+def _words(texts: list[str]) -> Words:
+    """Runs of ASCII letters and of bytes of other characters in the texts in lower case; no run of letters goes beyond one."""
+    return Words([t.lower().encode() for t in texts], _IN_WORD)
+
+
+def _letter_runs(words: Words, which: np.ndarray) -> list[list[str]]:
+    """The runs of letters in some of the words."""
+    data, start = words.data.tobytes(), words.start[which]
+    found = [data[a:b].decode() for a, b in zip(start.tolist(), (start + words.length[which]).tolist())]
+    return [[w] if w.isalpha() else _LETTERS.findall(w) for w in found]
+
+
 def _groups(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The key of the group that ends in each character of each word, and characters per word."""
     padded = "".join([BEGIN + w + END for w in words])
@@ -67,6 +81,7 @@ class LanguageModels:
     languages: list[str]
     levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
     right: np.ndarray = field(default_factory=lambda: np.full(_CLASSES, 0.5))  # by class of lead
+    groups: tuple[np.ndarray, np.ndarray] = (np.zeros(0, np.uint64), np.zeros(0, np.float32))  # sorted keys and their bits
 
     @classmethod
     def from_counts(cls, counts: pa.Table) -> LanguageModels:
@@ -88,9 +103,8 @@ class LanguageModels:
             levels.append((slots.astype(np.uint64), part.astype(np.float32), contexts.astype(np.uint64), rest.astype(np.float32)))
         return cls(languages, levels)
 
-    def bits(self, words: list[str]) -> np.ndarray:
-        """Bits that each model needs for each word, and in the last column its characters."""
-        keys, sizes = _groups(words)
+    def group_bits(self, keys: np.ndarray) -> np.ndarray:
+        """Bits that each model needs for the last character of each group."""
         chance = np.full((len(keys), len(self.languages)), 1 / 65536, np.float32)
         for m, (slots, part, contexts, rest) in enumerate(self.levels, 1):
             group = keys & np.uint64(2**(16 * m) - 1)
@@ -101,7 +115,25 @@ class LanguageModels:
                 at = np.minimum(np.searchsorted(table, wanted), len(table) - 1)
                 known = (table[at] == wanted)[:, None]
                 chance = chance + np.where(known, values[at], 0) if add else chance * np.where(known, values[at], 1)
-        return np.column_stack([np.add.reduceat(-np.log2(chance), np.cumsum(sizes) - sizes), sizes])
+        return -np.log2(chance)
+
+    def bits(self, words: list[str]) -> np.ndarray:
+        """Bits that each model needs for each word, and in the last column its characters.
+
+        The bits of groups met before are remembered, as words share most of their groups.
+        """
+        keys, sizes = _groups(words)
+        if len(self.groups[0]) > REMEMBERED:
+            self.groups = self.groups[0][:1], self.groups[1][:1]
+        known, bits = self.groups
+        at = np.searchsorted(known, keys)
+        new = np.unique(keys[np.append(known, np.uint64(0))[at] != keys] if len(known) else keys)
+        if len(new):
+            where = np.searchsorted(known, new)
+            own = self.group_bits(new)
+            known, bits = self.groups = np.insert(known, where, new), np.insert(bits, where, own, 0) if len(known) else own
+            at = np.searchsorted(known, keys)
+        return np.column_stack([np.add.reduceat(bits[at], np.cumsum(sizes) - sizes), sizes])
 
 
 class Scorer:
@@ -109,24 +141,25 @@ class Scorer:
 
     def __init__(self, models: LanguageModels):
         self.models = models
-        self.place: dict[str, int] = {}
-        self.cost = np.zeros((1, len(models.languages) + 1))
+        self.memory = SpanMemory()
+        self.cost = np.zeros((0, len(models.languages) + 1))
 
     def totals(self, texts: list[str]) -> np.ndarray:
         """Per text: bits by language, then characters."""
-        if len(self.place) > REMEMBERED:
-            self.place, self.cost = {}, self.cost[:1]
-        words = [t.lower().split() for t in texts]
-        new = list(set().union(*words).difference(self.place))
-        parts = [_LETTERS.findall(w) for w in new]
-        flat = list(itertools.chain.from_iterable(parts))
+        if len(self.memory) > REMEMBERED:
+            self.cost = self.cost[self.memory.forget()]
+        words = _words(texts)
+        rows, new = self.memory.find(words.data, words.start, words.length)
+        parts = _letter_runs(words, new)
         own = np.zeros((len(new), self.cost.shape[1]))
+        flat = list(itertools.chain.from_iterable(parts))
         if flat:
             np.add.at(own, np.repeat(np.arange(len(new)), [len(p) for p in parts]), self.models.bits(flat))
-        self.place.update(zip(new, range(len(self.cost), len(self.cost) + len(new))))
         self.cost = np.concatenate([self.cost, own])
-        place = self.place.__getitem__
-        return np.array([self.cost[np.fromiter(map(place, w), np.int64, len(w))].sum(0) for w in words]).reshape(len(texts), -1)
+        out, some = np.zeros((len(texts), self.cost.shape[1])), words.count > 0
+        if len(rows):
+            out[some] = np.add.reduceat(self.cost[rows], words.first[:-1][some])
+        return out
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """The language of each text and its class of lead, -1 where none was found."""
@@ -162,14 +195,14 @@ def count_groups(docs: DataFrame, text_col: str, lang_col: str) -> pa.Table:
 
     def count(piece: pa.RecordBatch) -> pa.RecordBatch:
         out = {"lang": [], "gram": [], "n": []}
-        texts, langs = piece.column("text").to_pylist(), piece.column("lang").to_pylist()
-        for lang in set(langs):
-            times: dict[str, int] = {}
-            for text, own in zip(texts, langs):
-                if own == lang:
-                    for word in text.lower().split():
-                        times[word] = times.get(word, 0) + 1
-            pairs = [(w, n) for word, n in times.items() for w in _LETTERS.findall(word)]
+        words, langs = _words(piece.column("text").to_pylist()), piece.column("lang").to_pylist()
+        rows, one = SpanMemory().find(words.data, words.start, words.length)
+        runs = _letter_runs(words, one)
+        place = {lang: i for i, lang in enumerate(dict.fromkeys(langs))}
+        of_word = np.repeat([place[lang] for lang in langs], words.count)
+        for lang, i in place.items():
+            times = np.bincount(rows[of_word == i], minlength=len(runs))
+            pairs = [(w, n) for own, n in zip(runs, times.tolist()) if n for w in own]
             if pairs:
                 keys, sizes = _groups([w for w, _ in pairs])
                 grams, at = np.unique(keys, return_inverse=True)

@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
-from questlake.llm.language_models import END, LanguageModels, _groups, _slots, count_groups, held_out_predictions, identify, learn
+from questlake.llm.language_models import END, LanguageModels, Scorer, _groups, _slots, count_groups, held_out_predictions, identify, learn
 
 
 def test_chances_of_next_characters_add_up_to_one(spark):
@@ -49,3 +49,15 @@ def test_texts_without_letters_and_empty_tables(spark):
     nothing = learn(docs.limit(0), docs.limit(0))
     assert [r.lang_pred for r in identify(docs, nothing).collect()] == ["und"] * 4
     assert isinstance(count_groups(docs, "text", "lang"), pa.Table)
+
+
+def test_words_and_groups_are_worked_out_once(spark, monkeypatch):
+    texts = [("xx", "abba abab"), ("yy", "cab")]  # made up for the test
+    models = LanguageModels.from_counts(count_groups(spark.createDataFrame(texts, "lang string, text string"), "text", "lang"))
+    asked, group_bits = [], models.group_bits
+    monkeypatch.setattr(models, "group_bits", lambda keys: asked.extend(keys.tolist()) or group_bits(keys))
+    scorer = Scorer(models)
+    totals = scorer.totals(["Abba, (abba) abba!", "", "12 «cab»", "abba cab"])
+    assert np.allclose(totals[0], 3 * models.bits(["abba"])[0]) and not totals[1].any()
+    assert np.allclose(totals[3], models.bits(["abba"])[0] + totals[2]) and len(scorer.memory) == 3
+    assert len(asked) == len(set(asked))
