@@ -36,6 +36,9 @@ FILE_BYTES = 32 << 20
 SAMPLE_DOCUMENTS = 1000
 DICTIONARY_BYTES = 112_640
 
+#: Bytes of text that are encoded at once.
+ENCODED_BYTES = 1 << 20
+
 _ENTRY = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("offset", "<u8"), ("n_tokens", "<u4")])
 
 
@@ -52,8 +55,8 @@ LONGEST_PIECE = 4096
 class LibraryEncoder(Encoder):
     """Lets the byte-pair model of the ``tokenizers`` library encode each new piece of text and remembers the results."""
 
-    #: Pieces that are remembered; beyond it, those met only once are forgotten.
-    remembered = 1_000_000
+    #: Pieces that are remembered; beyond it, those met only once are forgotten.  Every task holds its own.
+    remembered = 200_000
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
@@ -186,7 +189,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                for e in own.encode(piece.column("text").to_pylist())]
         return pa.record_batch([piece.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    samples = [bytes(r.ids) for r in map_pieces(chosen, "text", encode, "doc_id long, ids binary")
+    samples = [bytes(r.ids) for r in map_pieces(chosen, "text", encode, "doc_id long, ids binary", ENCODED_BYTES)
                .limit(2 * SAMPLE_DOCUMENTS).collect()]
     dictionary = train_dictionary(samples, DICTIONARY_BYTES)
     shared = spark.sparkContext.broadcast(dictionary)
@@ -228,7 +231,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             index = b"".join(entries)
             yield pa.record_batch({"frame": [skippable_frame(index + len(index).to_bytes(8, "little"))]})
 
-    frames = (map_pieces(source, "text", compress, "file int, doc_id long, n_tokens long, frame binary")
+    frames = (map_pieces(source, "text", compress, "file int, doc_id long, n_tokens long, frame binary", ENCODED_BYTES)
               .repartitionById(files, F.col("file")).sortWithinPartitions(F.col("doc_id").asc_nulls_first()))
     write_frames(frames.mapInArrow(lay_out, "frame binary"), f"{path}/tokens")
     write_frames(spark.createDataFrame([(dictionary,)], "frame binary").coalesce(1), f"{path}/dictionary")

@@ -66,3 +66,13 @@ def test_library_model_sees_each_word_once(monkeypatch):
     monkeypatch.setattr(own, "_tokenized", lambda words: encoded.extend(words) or tokenized(words))
     own.encode(["Hello, hello. Hello; hello", "Hello! (hello) Hello"])
     assert len(encoded) == len(set(encoded)) and encoded.count(b" hello") == 1
+
+
+def test_what_is_remembered_of_many_different_words_stays_small():
+    own = token_files.LibraryEncoder(open(FILE, encoding="utf-8").read())
+    # Words made up for the test, each of them different.
+    letters = str.maketrans("0123456789", "ghijklmnop")
+    for part in range(0, 500_000, 50_000):
+        own.encode([" ".join(f"{i:x}".translate(letters) for i in range(part, part + 50_000))])
+    arrays = [a for a in (*vars(own.memory).values(), own.first, own.count, own.of_pieces) if isinstance(a, np.ndarray)]
+    assert sum(a.nbytes for a in arrays) < 20e6
